@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_CONFIG, TraceConfig
 from tracemill.operators import commits, current, enrich
-from tracemill.plans.enrichment import MaterializedEnrichment, TraceEnrichment
-from tracemill.schema import ENRICHED_COLUMNS
+from tracemill.plans.enrichment import TraceEnrichment
+from tracemill.schema import DOCUMENT_COLUMNS, ENRICHED_COLUMNS
 from tracemill.sources import sinks
 
 
@@ -63,7 +63,7 @@ def run_batch(
     """
     spark = records.sparkSession
     out = BatchOutputs(out_dir.rstrip("/"))
-    run = MaterializedEnrichment(records, messages, config)
+    run = TraceEnrichment(records, messages, config, staging=f"{out.root}/_staging")
 
     sinks.write_quarantine(run.rejected, out.quarantine)
     sinks.write_enriched_log(run.enriched, out.enriched, config.output_topic)
@@ -71,8 +71,8 @@ def run_batch(
 
     previous = sinks.read_current_table(spark, out.current)
     base = previous if previous is not None else stored
-    fresh = run.current.checkpoint(eager=True)
-    merged = fresh.select(*[c for c in ENRICHED_COLUMNS if c not in ("ts", "src_partition", "src_offset")])
+    fresh = run.current
+    merged = fresh.select(*DOCUMENT_COLUMNS)
     if base is not None:
         merged = current.merge_current_traces(base, fresh)
     sinks.write_current_table(merged, out.current)
@@ -89,6 +89,7 @@ def reenrich_days(
     first_day: date,
     last_day: date,
     config: TraceConfig = DEFAULT_CONFIG,
+    staging: Optional[str] = None,
 ) -> DataFrame:
     """The enriched traces whose broker time falls on the given UTC days.
 
@@ -104,7 +105,7 @@ def reenrich_days(
     def around(df: DataFrame) -> DataFrame:
         return df.filter((F.col("timestamp") >= F.lit(start - margin)) & (F.col("timestamp") < F.lit(end + margin)))
 
-    nearby = TraceEnrichment(around(records), around(messages), config)
+    nearby = TraceEnrichment(around(records), around(messages), config, staging)
     history = TraceEnrichment(records, messages, config)
     rows = enrich.union_enriched(nearby.located, nearby.acked, nearby.consumed, commits.match_commits(history.traces, config))
     in_range = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))

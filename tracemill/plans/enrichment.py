@@ -2,16 +2,25 @@
 
 ``TraceEnrichment`` declares every intermediate result once: classified
 records, decoded traces, correlation ids, located SENDs, the enriched ACKs,
-CONSUMEs and COMMITs, their union and the current table. Each is a lazy
-DataFrame; jobs take what they need and Catalyst prunes the rest. Located
-SENDs feed three joins; within one plan their shuffles are shared through
-exchange reuse, and ``materialize`` can also cut them to a checkpoint when a
-run writes several outputs.
+CONSUMEs and COMMITs, their union and the current table. Jobs take what they
+need and Catalyst prunes the rest.
+
+Two results feed several later steps: the decoded log (every enrichment
+reads it) and the located SENDs (three joins read them). Each branch prunes
+columns differently, so Spark cannot share their shuffles between branches
+and would decode the log once per branch. Given a staging folder, the run
+therefore writes these two results once as Parquet, the decoded log
+partitioned by trace type so that each branch reads only its own kind, and
+reads them back. The written tables also cut the lineage: a lost executor
+re-reads them instead of re-decoding the raw log. Without a staging folder
+(streaming, or small ad-hoc use) everything stays lazy.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
+from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,14 +33,31 @@ from tracemill.sources import traces as trace_source
 class TraceEnrichment:
     """The enrichment of one trace log against one set of business messages."""
 
-    def __init__(self, records: DataFrame, messages: DataFrame, config: TraceConfig = DEFAULT_CONFIG):
+    def __init__(
+        self,
+        records: DataFrame,
+        messages: DataFrame,
+        config: TraceConfig = DEFAULT_CONFIG,
+        staging: Optional[str] = None,
+    ):
         self.records = records
         self.messages = messages
         self.config = config
+        self.staging = None if staging is None else f"{staging.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+
+    def _stage(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        if self.staging is None:
+            return df
+        path = f"{self.staging}/{name}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return df.sparkSession.read.parquet(path).select(*df.columns)
 
     @cached_property
     def classified(self) -> DataFrame:
-        return trace_source.classify_records(self.records)
+        return self._stage(trace_source.classify_records(self.records), "classified", ["type"])
 
     @cached_property
     def traces(self) -> DataFrame:
@@ -47,7 +73,7 @@ class TraceEnrichment:
 
     @cached_property
     def located(self) -> DataFrame:
-        return enrich.locate_sends(self.traces, self.correlations, self.config)
+        return self._stage(enrich.locate_sends(self.traces, self.correlations, self.config), "located")
 
     @cached_property
     def acked(self) -> DataFrame:
@@ -68,21 +94,3 @@ class TraceEnrichment:
     @cached_property
     def current(self) -> DataFrame:
         return current.current_traces(self.enriched)
-
-
-class MaterializedEnrichment(TraceEnrichment):
-    """The same run with decoded records and located SENDs checkpointed.
-
-    Used by jobs that write several outputs from one run: the trace log is
-    decoded once and the send join runs once, and the checkpoint in the
-    shared folder cuts the lineage so a lost executor does not recompute
-    them from the raw log.
-    """
-
-    @cached_property
-    def classified(self) -> DataFrame:
-        return trace_source.classify_records(self.records).checkpoint(eager=True)
-
-    @cached_property
-    def located(self) -> DataFrame:
-        return enrich.locate_sends(self.traces, self.correlations, self.config).checkpoint(eager=True)

@@ -25,12 +25,20 @@ from tracemill.sources import records as record_source
 from tracemill.sources import sinks
 
 
-def enrichment(spark: SparkSession, tables_dir: str, config: TraceConfig = DEFAULT_CONFIG) -> TraceEnrichment:
-    """The enrichment of the stored trace log against the stored messages."""
+def enrichment(
+    spark: SparkSession, tables_dir: str, config: TraceConfig = DEFAULT_CONFIG, stage: bool = True
+) -> TraceEnrichment:
+    """The enrichment of the stored trace log against the stored messages.
+
+    With ``stage`` the decoded log and the located SENDs are written once to
+    the work folder (see ``TraceEnrichment``); jobs that read the decoded log
+    only once leave it off.
+    """
     return TraceEnrichment(
         record_source.read_trace_log(spark, tables_dir),
         record_source.read_message_log(spark, tables_dir),
         config,
+        staging=f"{work_root(spark)}/staging" if stage else None,
     )
 
 
@@ -45,12 +53,12 @@ def output_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
 
 def decode_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed traces, one per accepted record of the trace log."""
-    return enrichment(spark, tables_dir).traces
+    return enrichment(spark, tables_dir, stage=False).traces
 
 
 def quarantine_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected trace records, with the reason; written apart from valid ones."""
-    run = enrichment(spark, tables_dir)
+    run = enrichment(spark, tables_dir, stage=False)
     path = output_dir(spark, tables_dir, "quarantine")
     sinks.write_quarantine(run.rejected, path)
     return spark.read.parquet(path).select(*run.rejected.columns)
@@ -58,7 +66,7 @@ def quarantine_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation id and position of every traced business message."""
-    return enrichment(spark, tables_dir).correlations
+    return enrichment(spark, tables_dir, stage=False).correlations
 
 
 # Enrichment
@@ -66,7 +74,7 @@ def extract_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def locate_sends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SENDs given the position of their message."""
-    return enrichment(spark, tables_dir).located
+    return enrichment(spark, tables_dir, stage=False).located
 
 
 def enrich_ack(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +89,7 @@ def enrich_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """COMMITs paired with the pending CONSUME of their position and group."""
-    return enrichment(spark, tables_dir).committed
+    return enrichment(spark, tables_dir, stage=False).committed
 
 
 def enrich_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,12 +107,12 @@ def current_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pending_consumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CONSUMEs still waiting for a COMMIT at the end of the log."""
-    return commits.pending_consumes(enrichment(spark, tables_dir).traces)
+    return commits.pending_consumes(enrichment(spark, tables_dir, stage=False).traces)
 
 
 def unmatched_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """COMMITs that found no pending CONSUME, with the likely reason."""
-    return commits.unmatched_commits(enrichment(spark, tables_dir).committed)
+    return commits.unmatched_commits(enrichment(spark, tables_dir, stage=False).committed)
 
 
 # Whole runs and table maintenance
@@ -146,8 +154,9 @@ def reenrich_date_range(
     spark: SparkSession, tables_dir: str, first_day: date = date(2026, 3, 4), last_day: date = date(2026, 3, 5)
 ) -> DataFrame:
     """The enriched traces of a range of UTC days, as a full run gives them."""
-    run = enrichment(spark, tables_dir)
-    return batch.reenrich_days(run.records, run.messages, first_day, last_day, run.config)
+    run = enrichment(spark, tables_dir, stage=False)
+    staging = f"{work_root(spark)}/staging"
+    return batch.reenrich_days(run.records, run.messages, first_day, last_day, run.config, staging)
 
 
 def count_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +216,7 @@ def ack_latency_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def commit_latency_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.commit_latency_by_group(enrichment(spark, tables_dir).committed)
+    return reports.commit_latency_by_group(enrichment(spark, tables_dir, stage=False).committed)
 
 
 def hourly_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,17 +232,17 @@ def message_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = enrichment(spark, tables_dir)
+    run = enrichment(spark, tables_dir, stage=False)
     return reports.consumer_lag(run.traces, run.messages)
 
 
 def delivery_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = enrichment(spark, tables_dir)
+    run = enrichment(spark, tables_dir, stage=False)
     return reports.delivery_completeness(run.traces, run.messages)
 
 
 def unconsumed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = enrichment(spark, tables_dir)
+    run = enrichment(spark, tables_dir, stage=False)
     return reports.unconsumed_messages(run.traces, run.messages, run.correlations)
 
 
@@ -242,7 +251,7 @@ def throughput_by_topic_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_topic_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.client_topic_map(enrichment(spark, tables_dir).traces)
+    return reports.client_topic_map(enrichment(spark, tables_dir, stage=False).traces)
 
 
 def header_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +259,7 @@ def header_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_sends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = enrichment(spark, tables_dir)
+    run = enrichment(spark, tables_dir, stage=False)
     return reports.orphan_sends(run.traces, run.located)
 
 
@@ -268,33 +277,33 @@ def negative_latencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, tables_dir: str, threshold: timedelta = timedelta(days=1)) -> DataFrame:
-    return reports.late_records(enrichment(spark, tables_dir).traces, threshold)
+    return reports.late_records(enrichment(spark, tables_dir, stage=False).traces, threshold)
 
 
 def duplicate_correlation_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.duplicate_correlation_ids(enrichment(spark, tables_dir).correlations)
+    return reports.duplicate_correlation_ids(enrichment(spark, tables_dir, stage=False).correlations)
 
 
 def duplicate_trace_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.duplicate_trace_ids(enrichment(spark, tables_dir).traces)
+    return reports.duplicate_trace_ids(enrichment(spark, tables_dir, stage=False).traces)
 
 
 def consumer_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.consumer_rewinds(enrichment(spark, tables_dir).traces)
+    return reports.consumer_rewinds(enrichment(spark, tables_dir, stage=False).traces)
 
 
 def approx_distinct_correlation_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_distinct_correlation_ids(enrichment(spark, tables_dir).correlations)
+    return reports.approx_distinct_correlation_ids(enrichment(spark, tables_dir, stage=False).correlations)
 
 
 def approx_consumed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_consumed_messages(enrichment(spark, tables_dir).traces)
+    return reports.approx_consumed_messages(enrichment(spark, tables_dir, stage=False).traces)
 
 
 def trace_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.trace_counts_by_hour(enrichment(spark, tables_dir).classified)
+    return reports.trace_counts_by_hour(enrichment(spark, tables_dir, stage=False).classified)
 
 
 def consumption_by_group_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.consumption_by_group_hour(enrichment(spark, tables_dir).traces)
+    return reports.consumption_by_group_hour(enrichment(spark, tables_dir, stage=False).traces)
 

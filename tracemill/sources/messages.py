@@ -40,14 +40,17 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_POSITION)
 
 
-def extract_correlation(messages: DataFrame, config: TraceConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Correlation id, position and broker time of each traced message."""
+def extract_correlation(messages: DataFrame, config: TraceConfig = DEFAULT_CONFIG, dedupe: bool = True) -> DataFrame:
+    """Correlation id, position and broker time of each traced message.
+
+    Repeated deliveries are removed unless ``dedupe`` is off (streams remove
+    them before, with a watermark).
+    """
     header = last_header(F.col("headers"), config.header_name)
     picked = (
         select_topics(messages, config.topics, config.topic_pattern)
         .select(*MESSAGE_POSITION, F.col("timestamp").alias("ts"), header.alias("h"))
         .filter(F.col("h").isNotNull() & F.col("h")["value"].isNotNull())
     )
-    return distinct_messages(
-        picked.select(*MESSAGE_POSITION, utf8_text(F.col("h")["value"]).alias("correlationId"), "ts")
-    )
+    out = picked.select(*MESSAGE_POSITION, utf8_text(F.col("h")["value"]).alias("correlationId"), "ts")
+    return distinct_messages(out) if dedupe else out

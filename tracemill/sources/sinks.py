@@ -58,7 +58,7 @@ def write_enriched_log(enriched: DataFrame, path: str, topic: str = "_aggregated
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -83,7 +83,7 @@ def append_archive(traces: DataFrame, path: str) -> None:
     """Appends decoded traces not yet archived at their trace-log position."""
     spark = traces.sparkSession
     rows = archive_rows(traces)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).select(*ARCHIVE_KEY)
         rows = rows.join(existing, ARCHIVE_KEY, "left_anti")
     rows.write.mode("append").partitionBy("day").parquet(path)
@@ -93,6 +93,16 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
 
 
+def append_quarantine(rejected: DataFrame, path: str) -> None:
+    """Appends rejected records not yet quarantined at their trace-log position."""
+    spark = rejected.sparkSession
+    rows = rejected.withColumn("day", day_of("ts"))
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).select(*ARCHIVE_KEY)
+        rows = rows.join(existing, ARCHIVE_KEY, "left_anti")
+    rows.write.mode("append").partitionBy("day").parquet(path)
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Writes rejected records by day of broker time, replacing those days."""
     (
@@ -109,7 +119,7 @@ def latest_version(spark: SparkSession, root: str) -> Optional[str]:
     versions = sorted(n for n in _list_dirs(spark, root) if _VERSION.match(n))
     for name in reversed(versions):
         candidate = f"{root.rstrip('/')}/{name}"
-        if _exists(spark, candidate + "/_SUCCESS"):
+        if path_exists(spark, candidate + "/_SUCCESS"):
             return candidate
     return None
 

@@ -58,27 +58,48 @@ def _reason(value: Column, text: Column, strict: Column, lenient: Column) -> Col
     )
 
 
-def classify_records(records: DataFrame) -> DataFrame:
+def spread(records: DataFrame) -> DataFrame:
+    """Spreads a batch scan that is narrower than the cluster over all cores.
+
+    JSON parsing is the costly step of decoding. A large log is read as many
+    file splits and is left as it is; a log of a few small files (fewer
+    splits than cores) is dealt round-robin first so that every core parses.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
+def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every record once per log position, decoded or with a reject reason.
 
     Accepted rows have ``reason`` null and the trace columns filled; rejected
     rows have a reason and ``raw``, the value as text. Duplicate deliveries
-    are removed here, once, for both outcomes.
+    are removed here, once, for both outcomes (streams remove them before,
+    with a watermark; see ``tracemill.streaming.sources``).
     """
     text = F.col("value").cast("string")
     strict = F.from_json(text, TRACE_VALUE_JSON, _PERMISSIVE)
-    lenient = F.when(strict[CORRUPT].isNotNull(), F.from_json(text, TRACE_VALUE_LENIENT_JSON, _PERMISSIVE))
     key = F.from_json(F.col("key").cast("string"), TRACE_KEY_JSON, _PERMISSIVE)
 
-    parsed = records.select(
-        F.col("partition").alias("src_partition"),
-        F.col("offset").alias("src_offset"),
-        F.col("timestamp").alias("ts"),
-        F.col("value"),
-        strict.alias("v"),
-        lenient.alias("lv"),
-        key.alias("k"),
-    ).withColumn("reason", _reason(F.col("value"), F.col("value").cast("string"), F.col("v"), F.col("lv")))
+    parsed = (
+        spread(records)
+        .select(
+            F.col("partition").alias("src_partition"),
+            F.col("offset").alias("src_offset"),
+            F.col("timestamp").alias("ts"),
+            F.col("value"),
+            strict.alias("v"),
+            key.alias("k"),
+        )
+        .withColumn(
+            "lv", F.when(F.col("v")[CORRUPT].isNotNull(), F.from_json(text, TRACE_VALUE_LENIENT_JSON, _PERMISSIVE))
+        )
+        .withColumn("reason", _reason(F.col("value"), text, F.col("v"), F.col("lv")))
+    )
 
     ok = F.col("reason").isNull()
     key_ok = F.col("k").isNotNull() & F.col("k")[CORRUPT].isNull()
@@ -99,7 +120,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         "reason",
         F.when(~ok, utf8_text(F.col("value"))).alias("raw"),
     )
-    return decoded.dropDuplicates(["src_partition", "src_offset"])
+    return decoded.dropDuplicates(["src_partition", "src_offset"]) if dedupe else decoded
 
 
 def accepted(classified: DataFrame) -> DataFrame:
