@@ -54,6 +54,8 @@ ENRICHED_CONSUMES_SQL = f"WITH {ENRICHMENT_CTE}\nSELECT {COLUMNS} FROM consumed"
 MATCHED_COMMITS_SQL = f"WITH {ENRICHMENT_CTE}\nSELECT {COLUMNS} FROM committed"
 ENRICHED_TRACES_SQL = f"WITH {ENRICHMENT_CTE}\nSELECT {COLUMNS} FROM enriched"
 CURRENT_TRACES_SQL = f"WITH {ENRICHMENT_CTE}\nSELECT {COLUMNS} FROM current"
+CURRENT_CONSUMES_SQL = f"WITH {ENRICHMENT_CTE}\nSELECT {COLUMNS} FROM current WHERE type = 'CONSUME'"
+LOCATED_SENDS_AND_ACKS_SQL = f"WITH {ENRICHMENT_CTE}\nSELECT {COLUMNS} FROM located UNION ALL SELECT {COLUMNS} FROM acked"
 
 MERGED_CURRENT_TRACES_SQL = f"""WITH {ENRICHMENT_CTE}
 SELECT CASE WHEN take_new THEN n.id ELSE o.id END AS id,
