@@ -1,0 +1,51 @@
+"""The late-record replay against a brute-force walk over the stored order."""
+
+import random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.builders import at
+from tracemill.operators.lateness import behind_newest, in_stored_order, late_for_stream
+from tracemill.schema import RECORD_SCHEMA
+from tracemill.sources.records import read_records
+
+
+def _write(path, times, positions):
+    # Made-up records: only position and broker time matter here.
+    table = pa.table({
+        "key": pa.array([None] * len(times), pa.binary()),
+        "value": pa.array([b"{}"] * len(times), pa.binary()),
+        "topic": ["t"] * len(times),
+        "partition": pa.array([p for p, _ in positions], pa.int32()),
+        "offset": pa.array([o for _, o in positions], pa.int64()),
+        "timestamp": pa.array([at(ms) for ms in times], pa.timestamp("us", tz="UTC")),
+        "headers": pa.array([[]] * len(times), pa.list_(pa.struct([("key", pa.string()), ("value", pa.binary())]))),
+    })
+    pq.write_table(table, path, row_group_size=7)
+
+
+def test_running_maximum_and_losses(spark, scratch):
+    random.seed(11)
+    day = 86_400_000
+    times = [i * 3_600_000 + random.choice([0, 0, 0, -2 * day, -day, -day - 1]) for i in range(120)]
+    positions = [(i % 3, i) for i in range(120)]
+    positions[50] = positions[10]  # a re-delivery of an earlier position
+    path = f"{scratch}/log.parquet"
+    _write(path, times, positions)
+    records = read_records(spark, path)
+    assert records.schema == RECORD_SCHEMA
+    got = {r._row: r.newest_before for r in behind_newest(in_stored_order(records), rows_per_chunk=8).collect()}
+    newest = None
+    for i, ms in enumerate(times):
+        want = None if newest is None else at(newest).replace(tzinfo=None)
+        assert got[i] == want
+        newest = ms if newest is None else max(newest, ms)
+    lost = {(r.partition, r.offset) for r in late_for_stream(records, "traces").collect()}
+    expected, newest, seen = set(), None, set()
+    for i, ms in enumerate(times):
+        if newest is not None and newest - ms > day and positions[i] not in seen:
+            expected.add(positions[i])
+        seen.add(positions[i])
+        newest = ms if newest is None else max(newest, ms)
+    assert lost == expected

@@ -51,6 +51,7 @@ PAIRS = [
     (jobs.consumption_by_group_hour, R.CONSUMPTION_BY_GROUP_HOUR_SQL),
     (jobs.search_by_field, R.TRACES_OF_UNDEFINED_CORRELATION_SQL),
     (jobs.search_by_fields, R.COMMITS_OF_DWH_LOADER_SQL),
+    (jobs.trace_dashboard, R.TRACE_DASHBOARD_SQL),
 ]
 
 

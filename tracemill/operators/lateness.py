@@ -1,0 +1,96 @@
+"""Which records a continuous run would treat as too late.
+
+A stream tracks, per input, the newest broker time read so far; a record
+more than the allowed lateness behind it falls below the watermark, so the
+continuous job drops it as a repeated delivery candidate and finds no join
+partner for it, although the batch run would. This report replays each
+stored log in its stored order (file, then row within the file) and lists
+those records, with how far behind they were and, for traces, whether the
+batch enrichment gives them a partner.
+
+The running maximum over the whole log is computed in chunks of rows: within
+(file, chunk) by a window, and across chunks from per-chunk maxima carried
+forward (one small row per chunk), so no task holds the whole log.
+"""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tracemill.config import micros
+
+ROWS_PER_CHUNK = 100_000
+
+
+def in_stored_order(records: DataFrame) -> DataFrame:
+    """Adds ``_file`` and ``_row``: the record's file and row index in it."""
+    return records.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def behind_newest(ordered: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    """Adds ``newest_before``: the largest ``timestamp`` of all earlier rows."""
+    rows = ordered.withColumn("_chunk", F.floor(F.col("_row") / F.lit(rows_per_chunk)))
+    inside = Window.partitionBy("_file", "_chunk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_local_max", F.max("timestamp").over(inside))
+    maxima = rows.groupBy("_file", "_chunk").agg(F.max("timestamp").alias("_m"))
+    earlier = Window.orderBy("_file", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select("_file", "_chunk", F.max("_m").over(earlier).alias("_carried"))
+    return local.join(carried, ["_file", "_chunk"], "left").withColumn(
+        "newest_before", F.greatest("_local_max", "_carried")
+    ).drop("_local_max", "_carried", "_chunk")
+
+
+def late_for_stream(records: DataFrame, log: str, lateness: timedelta = timedelta(days=1)) -> DataFrame:
+    """First deliveries more than ``lateness`` behind the newest broker time before them.
+
+    A later copy of a position already read is dropped by the continuous job
+    on purpose, so only the first delivery of a position in stored order
+    counts as lost.
+    """
+    key = ["topic", "partition", "offset"]
+    behind_us = F.unix_micros("newest_before") - F.unix_micros("timestamp")
+    ordered = in_stored_order(records)
+    late = behind_newest(ordered).filter(behind_us > F.lit(micros(lateness)))
+    first = (
+        ordered.join(late.select(*key).distinct(), key, "left_semi")
+        .groupBy(*key)
+        .agg(F.min(F.struct("_file", "_row")).alias("_first"))
+    )
+    return (
+        late.join(first, key)
+        .filter(F.struct("_file", "_row") == F.col("_first"))
+        .select(
+            F.lit(log).alias("log"),
+            "topic",
+            "partition",
+            "offset",
+            F.col("timestamp").alias("ts"),
+            "newest_before",
+            ((behind_us - behind_us % 1000) / 1000).cast("long").alias("behind_ms"),
+        )
+    )
+
+
+def late_data_parity(traces: DataFrame, messages: DataFrame, enriched: DataFrame, lateness: timedelta = timedelta(days=1)) -> DataFrame:
+    """Late records of both logs; traces flagged when the batch run enriches them.
+
+    ``traces`` and ``messages`` are record-layout scans (with file metadata);
+    ``enriched`` is the batch enrichment. ``batch_enriched`` is true for a
+    trace whose batch row has a latency or, for a SEND, a position.
+    """
+    late_traces = late_for_stream(traces, "traces", lateness)
+    late_messages = late_for_stream(messages, "messages", lateness)
+    partnered = (
+        enriched.filter(F.col("durationMs").isNotNull() | (F.col("type") == "SEND"))
+        .select(F.col("src_partition").alias("partition"), F.col("src_offset").alias("offset"))
+        .distinct()
+        .withColumn("batch_enriched", F.lit(True))
+    )
+    flagged = late_traces.join(partnered, ["partition", "offset"], "left").withColumn(
+        "batch_enriched", F.coalesce("batch_enriched", F.lit(False))
+    )
+    cols = ["log", "topic", "partition", "offset", "ts", "newest_before", "behind_ms", "batch_enriched"]
+    return flagged.select(*cols).unionByName(late_messages.withColumn("batch_enriched", F.lit(None).cast("boolean")).select(*cols))

@@ -123,28 +123,44 @@ def slowest_deliveries(current: DataFrame, k: int = 10, salt_buckets: int = 64)
 
 
 def message_journeys(current: DataFrame) -> DataFrame:
-    """One row per located message and consumer group with its figures."""
-    at = F.struct(instant_micros("date"), F.col("id"))
-    sends = of_type(current, "SEND").groupBy(*POSITION).agg(
-        F.min("correlationId").alias("correlationId"), F.min(instant_micros("date")).alias("_send_us")
-    )
-    acks = of_type(current, "ACK").groupBy(*POSITION).agg(F.min("durationMs").alias("ack_ms"))
-    consumes = of_type(current, "CONSUME").groupBy(*POSITION, "groupId").agg(
-        F.count(F.lit(1)).alias("consumes"), F.min_by("durationMs", at).alias("first_consume_ms")
-    )
-    commits = (
-        of_type(current, "COMMIT")
-        .filter(F.col("durationMs").isNotNull())
-        .groupBy(*POSITION, "groupId")
-        .agg(F.min_by("durationMs", at).alias("commit_ms"))
-    )
-    out = consumes.join(sends, POSITION, "inner").join(acks, POSITION, "left")
-    out = null_safe_join(out, commits, POSITION + ["groupId"], "left")
-    return out.select(
+    """One row per located message and consumer group with its figures.
+
+    One pass over the current table: rows are grouped by position and, for
+    CONSUMEs and COMMITs, group (conditional aggregates pick each figure);
+    the per-position SEND and ACK figures are then spread to the position's
+    group rows by a window over that small aggregate.
+    """
+    kind = F.col("type")
+    consumer_row = kind.isin("CONSUME", "COMMIT")
+    us = instant_micros("date")
+    rows = current.withColumn("_consumer", consumer_row).withColumn("_g", F.when(consumer_row, F.col("groupId")))
+    per = rows.groupBy(*POSITION, "_consumer", "_g").agg(
+        F.count_if(kind == "SEND").alias("_sends"),
+        F.min(F.when(kind == "SEND", F.col("correlationId"))).alias("_cid"),
+        F.min(F.when(kind == "SEND", us)).alias("_send_us"),
+        F.min(F.when(kind == "ACK", F.col("durationMs"))).alias("_ack_ms"),
+        F.count_if(kind == "CONSUME").alias("consumes"),
+        F.min_by("durationMs", F.when(kind == "CONSUME", F.struct(us, F.col("id")))).alias("first_consume_ms"),
+        F.min_by(
+            "durationMs", F.when((kind == "COMMIT") & F.col("durationMs").isNotNull(), F.struct(us, F.col("id")))
+        ).alias("commit_ms"),
+    )
+    at_position = Window.partitionBy(*POSITION)
+    spread_out = per.select(
+        "*",
+        F.sum("_sends").over(at_position).alias("_position_sends"),
+        F.min("_cid").over(at_position).alias("correlationId"),
+        F.min("_send_us").over(at_position).alias("_first_send_us"),
+        F.min("_ack_ms").over(at_position).alias("ack_ms"),
+    )
+    return spread_out.filter(
+        F.col("_consumer") & (F.col("consumes") > 0) & (F.col("_position_sends") > 0)
+        & F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    ).select(
         *POSITION,
-        "groupId",
+        F.col("_g").alias("groupId"),
         "correlationId",
-        F.timestamp_micros("_send_us").alias("send_date"),
+        F.timestamp_micros("_first_send_us").alias("send_date"),
         "ack_ms",
         "consumes",
         "first_consume_ms",
@@ -457,3 +473,16 @@ def over_consumption(current: DataFrame) -> DataFrame:
         .withColumn("extra_count", F.col("consume_count") - 1)
     )
 
+
+
+def trace_dashboard(current: DataFrame) -> DataFrame:
+    """The trace dashboard's time series: per UTC hour of the trace date, type
+    and topic, how many traces the current table holds, how many carry a
+    latency, and their mean and largest latency."""
+    d = F.col("durationMs")
+    return current.groupBy(hour_of(instant_of("date")).alias("hour"), "type", "topic").agg(
+        F.count(F.lit(1)).alias("traces"),
+        F.count(d).alias("with_latency"),
+        F.avg(d).alias("avg_ms"),
+        F.max(d).alias("max_ms"),
+    )

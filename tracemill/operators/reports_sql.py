@@ -135,3 +135,8 @@ FROM current WHERE correlationId = 'undefined'"""
 COMMITS_OF_DWH_LOADER_SQL = f"""WITH {ENRICHMENT_CTE}
 SELECT CAST(row_number() OVER (ORDER BY {instant_us_sql('date')}, id, src_partition, src_offset) AS INTEGER) AS seq, {_SEARCH_COLUMNS}
 FROM current WHERE type = 'COMMIT' AND groupId = 'dwh-loader'"""
+
+TRACE_DASHBOARD_SQL = f"""WITH {ENRICHMENT_CTE}
+SELECT {_HOUR_OF_DATE} AS hour, type, topic, count(*) AS traces, count(durationMs) AS with_latency,
+  avg(durationMs) AS avg_ms, max(durationMs) AS max_ms
+FROM current GROUP BY ALL"""

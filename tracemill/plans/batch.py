@@ -76,6 +76,9 @@ def run_batch(
     if base is not None:
         merged = current.merge_current_traces(base, fresh)
     sinks.write_current_table(merged, out.current)
+    if run.staging is not None:
+        # Every output is written; the run's own intermediate tables can go.
+        sinks.remove_own_folder(spark, run.staging)
     return sinks.read_current_table(spark, out.current)
 
 

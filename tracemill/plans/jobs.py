@@ -307,3 +307,16 @@ def trace_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def consumption_by_group_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.consumption_by_group_hour(enrichment(spark, tables_dir, stage=False).traces)
 
+
+
+def trace_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts and latencies per type and topic for the trace dashboard."""
+    return reports.trace_dashboard(enrichment(spark, tables_dir).current)
+
+
+def stream_late_data_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the continuous job would treat as too late, in stored order."""
+    from tracemill.operators.lateness import late_data_parity
+
+    run = enrichment(spark, tables_dir)
+    return late_data_parity(run.records, run.messages, run.enriched)

@@ -58,6 +58,27 @@ def write_enriched_log(enriched: DataFrame, path: str, topic: str = "_aggregated
     )
 
 
+def publish_to_kafka(enriched: DataFrame, bootstrap_servers: str, topic: str = "_aggregatedTrace") -> None:
+    """Writes the encoded enriched stream to a Kafka topic (needs the Kafka connector)."""
+    (
+        encode_enriched(enriched, topic)
+        .select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this process created in the same run (staging only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
