@@ -52,6 +52,7 @@ PAIRS = [
     (jobs.search_by_field, R.TRACES_OF_UNDEFINED_CORRELATION_SQL),
     (jobs.search_by_fields, R.COMMITS_OF_DWH_LOADER_SQL),
     (jobs.trace_dashboard, R.TRACE_DASHBOARD_SQL),
+    (jobs.missing_acks, R.MISSING_ACKS_SQL),
 ]
 
 

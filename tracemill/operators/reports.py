@@ -486,3 +486,22 @@ def trace_dashboard(current: DataFrame) -> DataFrame:
         F.avg(d).alias("avg_ms"),
         F.max(d).alias("max_ms"),
     )
+
+
+def missing_acks(traces: DataFrame, located: DataFrame, acked: DataFrame) -> DataFrame:
+    """Located SENDs whose message got no enriched ACK.
+
+    One row per located SEND row without an ACK joined at its position.
+    ``late_ack`` tells whether an ACK trace for the position exists at all
+    (it came outside the window) or none was ever emitted.
+    """
+    acked_positions = acked.select(*POSITION).distinct()
+    any_ack = of_type(traces, "ACK").select(*POSITION).distinct().withColumn("late_ack", F.lit(True))
+    return (
+        located.join(acked_positions, POSITION, "left_anti")
+        .join(any_ack, POSITION, "left")
+        .select(
+            "id", "date", *POSITION, "correlationId", "clientId", "ts", "src_partition", "src_offset",
+            F.coalesce("late_ack", F.lit(False)).alias("late_ack"),
+        )
+    )

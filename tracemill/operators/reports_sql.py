@@ -140,3 +140,9 @@ TRACE_DASHBOARD_SQL = f"""WITH {ENRICHMENT_CTE}
 SELECT {_HOUR_OF_DATE} AS hour, type, topic, count(*) AS traces, count(durationMs) AS with_latency,
   avg(durationMs) AS avg_ms, max(durationMs) AS max_ms
 FROM current GROUP BY ALL"""
+
+MISSING_ACKS_SQL = f"""WITH {ENRICHMENT_CTE}
+SELECT id, date, topic, "partition", "offset", correlationId, clientId, ts, src_partition, src_offset,
+  EXISTS (SELECT 1 FROM decoded a WHERE a.type = 'ACK' AND a.topic = l.topic AND a."partition" = l."partition" AND a."offset" = l."offset") AS late_ack
+FROM located l
+WHERE NOT EXISTS (SELECT 1 FROM acked k WHERE k.topic = l.topic AND k."partition" = l."partition" AND k."offset" = l."offset")"""

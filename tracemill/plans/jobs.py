@@ -320,3 +320,9 @@ def stream_late_data_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     run = enrichment(spark, tables_dir)
     return late_data_parity(run.records, run.messages, run.enriched)
+
+
+def missing_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located SENDs whose message got no enriched ACK."""
+    run = enrichment(spark, tables_dir)
+    return reports.missing_acks(run.traces, run.located, run.acked)

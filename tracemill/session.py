@@ -8,12 +8,15 @@ from typing import Mapping, Optional
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC session time, adaptive execution
-# (coalescing small shuffles and splitting skewed join partitions).
+# (coalescing small shuffles and splitting skewed join partitions), and the
+# RocksDB state store, which keeps large streaming join and commit state on
+# local disk instead of executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
