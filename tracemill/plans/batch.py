@@ -66,12 +66,14 @@ def run_batch(
     run = TraceEnrichment(records, messages, config, staging=f"{out.root}/_staging")
 
     sinks.write_quarantine(run.rejected, out.quarantine)
-    sinks.write_enriched_log(run.enriched, out.enriched, config.output_topic)
+    # The enriched rows feed both the published log and the current table.
+    enriched = run._stage(run.enriched, "enriched")
+    sinks.write_enriched_log(enriched, out.enriched, config.output_topic)
     sinks.append_archive(run.traces, out.archive)
 
     previous = sinks.read_current_table(spark, out.current)
     base = previous if previous is not None else stored
-    fresh = run.current
+    fresh = current.current_traces(enriched)
     merged = fresh.select(*DOCUMENT_COLUMNS)
     if base is not None:
         merged = current.merge_current_traces(base, fresh)

@@ -46,6 +46,8 @@ class TraceEnrichment:
         self.staging = None if staging is None else f"{staging.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
 
     def _stage(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Writes ``df`` once under the run's staging folder and reads it back
+        (or returns it unchanged when the run has no staging folder)."""
         if self.staging is None:
             return df
         path = f"{self.staging}/{name}"
