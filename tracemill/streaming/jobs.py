@@ -26,7 +26,7 @@ from tracemill.schema import ENRICHED_COLUMNS
 from tracemill.sources import sinks
 from tracemill.sources.traces import accepted, classify_records, rejected
 from tracemill.streaming import commits, joins
-from tracemill.streaming.sources import correlation_stream, trace_stream
+from tracemill.streaming.sources import LATENESS, correlation_stream, trace_stream
 
 CURRENT_BUCKETS = 64
 
@@ -108,43 +108,73 @@ def read_current(spark: SparkSession, current_path: str) -> DataFrame:
     return spark.read.parquet(current_path).select(*ENRICHED_COLUMNS)
 
 
+def _table_stream(spark: SparkSession, path: str, schema, time_col: str, lateness: str = LATENESS) -> DataFrame:
+    """A stream over a table written by an upstream query's file sink."""
+    return spark.readStream.schema(schema).parquet(path).withWatermark(time_col, lateness)
+
+
 def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, checkpoint: str,
                     config: TraceConfig = DEFAULT_CONFIG, trigger: Optional[dict] = None) -> None:
-    """The whole continuous job.
-
-    Enriches traces as both logs arrive (located SENDs, ACKs, eager CONSUMEs,
-    matched COMMITs), appends every enriched row to ``out_dir/enriched``,
-    compacts ``out_dir/current`` by id after each micro-batch, quarantines
-    malformed records and refreshes the over-consumption and hourly latency
-    reports from the current table.
+    """The whole continuous job, as a chain of queries through file tables.
+
+    1. Decode: the trace log, deduplicated with a watermark, into
+       ``decoded``; malformed records into ``quarantine``; correlation ids of
+       the messages into ``correlations``.
+    2. Locate: SENDs joined to messages (one copy of that join state) into
+       ``located``.
+    3. Enrich: located SENDs, ACKs, eager CONSUMEs and matched COMMITs,
+       appended to ``enriched``; after each micro-batch ``current`` is
+       compacted by id and the over-consumption and hourly latency reports
+       are refreshed from it.
+
+    Each stage is exactly-once through its file sink or an idempotent
+    foreachBatch; each reads its input tables as streams, so deduplication
+    and the send join are kept once instead of once per branch. With the
+    default ``availableNow`` trigger the stages run one after the other;
+    with a continuous trigger they run side by side.
     """
-    traces = trace_stream(records)
-    located = joins.located_stream(traces, correlation_stream(messages, config), config)
+    spark = records.sparkSession
+    paths = {name: f"{out_dir}/{name}" for name in ("decoded", "correlations", "located", "enriched", "current", "quarantine")}
+
+    decoded = trace_stream(records)
+    correlations = correlation_stream(messages, config)
+    located_schema = joins.located_stream(decoded, correlations, config).schema
+    queries = [
+        decoded.writeStream.format("parquet").option("path", paths["decoded"]).option("checkpointLocation", f"{checkpoint}/decoded"),
+        correlations.writeStream.format("parquet").option("path", paths["correlations"]).option("checkpointLocation", f"{checkpoint}/correlations"),
+        records.writeStream.foreachBatch(
+            lambda b, i: sinks.append_quarantine(rejected(classify_records(b)), paths["quarantine"])
+        ).option("checkpointLocation", f"{checkpoint}/quarantine"),
+    ]
+    for q in queries:
+        _run(q, trigger)
+
+    traces = _table_stream(spark, paths["decoded"], decoded.schema, "ts")
+    located = joins.located_stream(traces, _table_stream(spark, paths["correlations"], correlations.schema, "ts"), config)
+    _run(located.writeStream.format("parquet").option("path", paths["located"]).option("checkpointLocation", f"{checkpoint}/located"), trigger)
+
+    traces = _table_stream(spark, paths["decoded"], decoded.schema, "ts")
+    located = _table_stream(spark, paths["located"], located_schema, "m_ts")
     rows = (
         joins.located_rows(located)
         .unionByName(joins.acked_stream(traces, located, config))
         .unionByName(joins.consumed_stream(traces, located, config))
         .unionByName(commits.match_commits_stream(traces))
     )
-    log_path, current_path = f"{out_dir}/enriched", f"{out_dir}/current"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is computed once, into the enriched log; compaction
         # and reports read it back instead of re-running the stateful plan.
-        spark = batch.sparkSession
-        part = f"{log_path}/batch={batch_id}"
+        session = batch.sparkSession
+        part = f"{paths['enriched']}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(part)
-        compact_current(spark.read.parquet(part).select(*ENRICHED_COLUMNS), current_path, f"{out_dir}/_staging")
-        if sinks.path_exists(spark, current_path):
-            table = read_current(spark, current_path)
+        compact_current(session.read.parquet(part).select(*ENRICHED_COLUMNS), paths["current"], f"{out_dir}/_staging")
+        if sinks.path_exists(session, paths["current"]):
+            table = read_current(session, paths["current"])
             reports.over_consumption(table).write.mode("overwrite").parquet(f"{out_dir}/over_consumption")
             reports.hourly_latency(table).write.mode("overwrite").parquet(f"{out_dir}/hourly_latency")
 
-    _run(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
-    quarantine = records.writeStream.foreachBatch(
-        lambda b, i: sinks.append_quarantine(rejected(classify_records(b)), f"{out_dir}/quarantine")
-    ).option("checkpointLocation", checkpoint + "-quarantine")
-    _run(quarantine, trigger)
+    _run(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/enriched"), trigger)
 
 
 # Ready-to-run continuous jobs over a folder of stored logs. Each call works
