@@ -160,12 +160,16 @@ def reenrich_date_range(
 
 
 def count_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of archived, rejected, current and stored-table traces."""
-    from tracemill.operators.current import merge_current_traces as merge
+    """Counts of archived, rejected, current and stored-table traces.
 
+    The current table holds one row per distinct id of the enriched stream
+    and the upserted stored table one per id in either, so both are counted
+    from distinct ids without choosing the rows themselves.
+    """
     run = enrichment(spark, tables_dir)
-    stored = merge(record_source.read_stored_traces(spark, tables_dir), run.current)
-    return batch.count_tables(run.traces, run.rejected, run.current, stored)
+    current_ids = run.enriched.select("id").distinct()
+    stored_ids = record_source.read_stored_traces(spark, tables_dir).select("id").unionByName(current_ids).distinct()
+    return batch.count_tables(run.traces, run.rejected, current_ids, stored_ids)
 
 
 # Lookups
