@@ -1,4 +1,4 @@
-"""Windows, header name and topic selection are parameters of the run."""
+"""Windows, header name and topic selection are parameters of the run; inputs are made up for the test."""
 
 from datetime import timedelta
 

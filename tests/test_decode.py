@@ -1,3 +1,5 @@
+"""Decoding and rejection of raw trace records; all records are made up for the test."""
+
 import json
 
 from tests.builders import at, record, records_df

@@ -1,3 +1,5 @@
+"""Correlation-header extraction; all messages and headers are made up for the test."""
+
 from tests.builders import at, message, messages_df
 from tracemill.config import TraceConfig
 from tracemill.operators.reports import header_quality

@@ -1,4 +1,4 @@
-"""Operators against brute-force models on small generated inputs."""
+"""Operators against brute-force models on small generated inputs (made up for the test)."""
 
 import random
 from datetime import timedelta
