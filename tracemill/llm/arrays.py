@@ -20,8 +20,10 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUE = np.random.RandomState(20240229).randint(1, 2**63 - 1, 256, dtype=np.int64).astype(np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, *range(9, 14)]] = True
+#: Bytes between words: white space, or all ASCII characters but letters and digits.
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[32, *range(9, 14)]] = True
+SIGNS_AND_SPACES = np.array([code < 128 and not chr(code).isalnum() for code in range(256)])
 
 
 class Block(NamedTuple):
@@ -65,9 +67,9 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
-def find_words(block: Block) -> Words:
+def find_words(block: Block, between: np.ndarray = SPACES) -> Words:
     """The words of every row; no word crosses rows."""
-    solid = ~_SPACE[block.data]
+    solid = ~between[block.data]
     if not solid.size:
         none = np.zeros(0, np.int64)
         return Words(none, none, none)
@@ -113,16 +115,22 @@ def word_hashes(block: Block, words: Words, lower: bool = True) -> np.ndarray:
     return span_hash(running_sum(_LOWER[block.data] if lower else block.data), words.start, words.end)
 
 
+def word_runs(hashes: np.ndarray, row: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of width words inside a row, and the number of each run's first word."""
+    out = np.zeros(max(len(hashes) - width + 1, 0), dtype=np.uint64)
+    for k in range(width if len(out) else 0):
+        out = mix(out * np.uint64(3) + hashes[k : k + len(out)])
+    at = np.flatnonzero(row[: len(out)] == row[width - 1 :]) if len(out) else np.zeros(0, np.int64)
+    return out[at], at
+
+
 def shingles(hashes: np.ndarray, row: np.ndarray, n_rows: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of width words, and their rows.
 
     A row of fewer words gives one shingle of all its words; a row without
     words gives none.
     """
-    out = np.zeros(max(len(hashes) - width + 1, 0), dtype=np.uint64)
-    for k in range(width if len(out) else 0):
-        out = mix(out * np.uint64(3) + hashes[k : k + len(out)])
-    whole = row[: len(out)] == row[width - 1 :] if len(out) else np.zeros(0, bool)
+    values, at = word_runs(hashes, row, width)
     counts = np.bincount(row, minlength=n_rows)
     firsts = np.cumsum(counts) - counts
     short = np.flatnonzero((counts > 0) & (counts < width))
@@ -131,7 +139,7 @@ def shingles(hashes: np.ndarray, row: np.ndarray, n_rows: int, width: int) -> tu
         more = counts[short] > k
         few[more] = mix(few[more] * np.uint64(3) + hashes[firsts[short[more]] + k])
     few = mix(few + counts[short].astype(np.uint64))
-    values, rows = np.concatenate([out[whole], few]), np.concatenate([row[: len(out)][whole], short])
+    values, rows = np.concatenate([values, few]), np.concatenate([row[at], short])
     if len(short):
         order = np.argsort(rows, kind="stable")
         values, rows = values[order], rows[order]

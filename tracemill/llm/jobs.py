@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tracemill.llm.decontamination import find_leaks
 from tracemill.llm.mixing import plan_mix
 from tracemill.llm.token_files import read_token_files, write_token_files
 from tracemill.llm.toxicity import learn_lexicon, score_toxicity
@@ -46,3 +47,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = Workspace(spark, "tokens").path
     write_token_files(_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in every document."""
+    return find_leaks(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

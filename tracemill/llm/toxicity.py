@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: case, accents, look-alike letters of other scripts,
-and digits or signs that stand for letters. An Aho-Corasick automaton then
+Texts are folded first: case, look-alike letters of other scripts, and digits or
+signs that stand for letters. An Aho-Corasick automaton then
 finds every lexicon term and every exception phrase (a longer phrase in which a
 term is harmless) in one pass. The weights found are divided by the length of
 the text, damped so that one term still counts in a long text, and turned into
@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -34,25 +33,24 @@ SIGNS = {"@": "a", "$": "s", "!": "i", "|": "i"}
 #: Letters of the shortest term.
 SHORTEST_TERM = 3
 #: At most so many labelled rows are read for learning, picked by the hash of their id.
-LABELLED_ROWS = 20_000
-TERM_SUPPORT, TERM_SHARE, TERM_LOG_ODDS, LENGTH_WORDS = 4, 0.01, 2.5, 200.0
+LABELLED_ROWS = 40_000
+TERM_SUPPORT, TERM_SHARE, TERM_LOG_ODDS, LENGTH_WORDS = 4, 0.002, 2.5, 200.0
 
 _SIGN = re.compile(r"[@$!|](?=\w)")
 
 
-@lru_cache(maxsize=1)
 def _fold_table() -> dict[int, str]:
-    """One folded letter for each character; all that is no letter becomes a space."""
+    """One folded letter for each common character; all that is no letter becomes a space."""
     table = {}
     for code in [*range(0x250), *range(0x1E00, 0x1F00), *range(0xFF01, 0xFF5F)]:
-        letter = unicodedata.normalize("NFKD", chr(code).lower())[:1].lower()
+        letter = unicodedata.normalize("NFKC", chr(code)).lower()[:1]
         table[code] = letter if letter.isalpha() else DIGITS.get(letter, " ")
     for latin, others in LOOKALIKES.items():
         for letter in others:
-            table[ord(letter)] = table[ord(letter.upper()[0])] = latin
-    table.update({c: chr(c + 32) for c in range(65, 91)})
-    table.update({c: "" for c in (0xAD, *range(0x200B, 0x2010), 0xFEFF)})
-    return table
+            table[ord(letter)] = latin
+            if len(letter.upper()) == 1:
+                table[ord(letter.upper())] = latin
+    return table | dict.fromkeys((0xAD, *range(0x200B, 0x2010), *range(0x300, 0x370), 0xFEFF), "")
 
 
 class _Folding(dict):
@@ -61,13 +59,12 @@ class _Folding(dict):
         return self[code]
 
 
-_folding = _Folding()
+_folding = _Folding(_fold_table())
+_accents = {c: unicodedata.normalize("NFKD", chr(c))[0] for c in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]}
 
 
 def fold(text: str) -> str:
-    """The words of a text in folded letters, with single spaces around them."""
-    if not _folding:
-        _folding.update(_fold_table())
+    """The words of a text in folded letters, with single spaces around them. Accents stay."""
     text = _SIGN.sub(lambda m: SIGNS[m[0]], text)
     return f" {' '.join(text.translate(_folding).split())} "
 
@@ -81,21 +78,38 @@ class Lexicon(NamedTuple):
     chances: tuple[float, ...]
 
 
-def build_automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
-    found = ahocorasick.Automaton()
-    for term, weight in lexicon.terms.items():
-        found.add_word(f" {term} ", (len(term) + 2, weight))
-    for phrase in lexicon.exceptions:
-        found.add_word(f" {phrase} ", (len(phrase) + 2, 0.0))
-    found.make_automaton()
-    return found
+class Matcher:
+    """Finds a lexicon's terms in folded texts.
 
+    Terms without accents are also found in words that carry some, as these
+    serve to disguise a term; accented terms need their accents.
+    """
 
-def term_weight(automaton: ahocorasick.Automaton, folded: str) -> float:
-    """Summed weight of the terms in a folded text, without those inside an exception phrase."""
-    hits = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(folded)]
-    excused = [(start, end) for start, end, weight in hits if not weight]
-    return sum(weight for start, end, weight in hits if weight and not any(a <= start and end <= b for a, b in excused))
+    def __init__(self, lexicon: Lexicon):
+        self.all = self._automaton(lexicon, lexicon.terms)
+        plain = {t: w for t, w in lexicon.terms.items() if t.isascii()}
+        self.plain = self._automaton(lexicon, plain) if plain else None
+
+    @staticmethod
+    def _automaton(lexicon: Lexicon, terms: dict[str, float]) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for phrase, weight in [*terms.items(), *((e, 0.0) for e in lexicon.exceptions)]:
+            found.add_word(f" {phrase} ", (len(phrase) + 2, weight))
+        found.make_automaton()
+        return found
+
+    def weight(self, folded: str) -> float:
+        """Summed weight of the terms found, without those inside an exception phrase."""
+        most = self._sum(self.all, folded)
+        if self.plain and not folded.isascii():
+            most = max(most, self._sum(self.plain, folded.translate(_accents)))
+        return most
+
+    @staticmethod
+    def _sum(automaton: ahocorasick.Automaton, folded: str) -> float:
+        hits = [(end - length + 1, end, weight) for end, (length, weight) in automaton.iter(folded)]
+        excused = [(start, end) for start, end, weight in hits if not weight]
+        return sum(weight for start, end, weight in hits if weight and not any(a <= start and end <= b for a, b in excused))
 
 
 def level(weight: float, words: int) -> float:
@@ -180,14 +194,15 @@ def fit_curve(levels: list[tuple[float, int]], base: float, least: int = 20) ->
 
 
 def _levels(lexicon: Lexicon):
-    automaton_of: dict[int, ahocorasick.Automaton] = {}
+    matcher_of: dict[int, Matcher] = {}
 
     def levels(texts: pa.Array) -> pa.Array:
-        automaton = automaton_of.setdefault(0, build_automaton(lexicon)) if lexicon.terms else None
+        if lexicon.terms and not matcher_of:
+            matcher_of[0] = Matcher(lexicon)
         out = np.zeros(len(texts))
-        for k, text in enumerate(texts if automaton else ()):
+        for k, text in enumerate(texts if matcher_of else ()):
             folded = fold(text.as_py() or "")
-            weight = term_weight(automaton, folded)
+            weight = matcher_of[0].weight(folded)
             out[k] = level(weight, folded.count(" ")) if weight else 0.0
         return pa.array(out)
 
