@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tracemill.llm.decontamination import find_leaks
+from tracemill.llm.jaccard import link_documents
 from tracemill.llm.mixing import plan_mix
 from tracemill.llm.token_files import read_token_files, write_token_files
-from tracemill.llm.toxicity import learn_lexicon, score_toxicity
+from tracemill.llm.toxicity import learn_lexicon, toxicity
 from tracemill.llm.workspace import Workspace
 
 TOXIC_FROM = 0.7
@@ -38,7 +39,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from the labels outside the held-out third."""
     docs = _documents(spark, tables_dir)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(_part_of("doc_id", 3) != 1)
-    scored = score_toxicity(docs.select("doc_id", "text"), learn_lexicon(docs, labels))
+    scored = docs.select("doc_id", toxicity(F.col("text"), learn_lexicon(docs, labels)).alias("score"))
     return scored.select("doc_id", (_part_of("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -52,3 +53,8 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in every document."""
     return find_leaks(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return link_documents(_documents(spark, tables_dir))

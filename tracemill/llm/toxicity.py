@@ -18,7 +18,7 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 #: Letters of other scripts that look like Latin ones.
@@ -209,14 +209,12 @@ def _levels(lexicon: Lexicon):
     return F.arrow_udf(levels, "double")
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", score: str = "score") -> DataFrame:
-    """docs with a score from 0 to 1: the chance that the text is toxic.
+def toxicity(text: Column, lexicon: Lexicon) -> Column:
+    """The chance, from 0 to 1, that a text is toxic.
 
     Only the text counts. Null and empty texts, like all texts without a term,
     get the curve's lowest value.
     """
-    value = _levels(lexicon)(F.col(text))
-    chance = F.lit(float(lexicon.chances[0]))
-    for at, p in zip(lexicon.levels[1:], lexicon.chances[1:]):
-        chance = F.when(F.col("__level") >= at, F.lit(float(p))).otherwise(chance)
-    return docs.withColumn("__level", value).withColumn(score, chance).drop("__level")
+    found = _levels(lexicon)(text)
+    steps = F.array(*[F.struct(F.lit(float(at)).alias("at"), F.lit(float(p)).alias("chance")) for at, p in zip(lexicon.levels, lexicon.chances)])
+    return F.element_at(F.filter(steps, lambda step: step["at"] <= found), -1)["chance"]
