@@ -194,6 +194,7 @@ def fit_curve(levels: list[tuple[float, int]], base: float, least: int = 20) ->
 
 
 def _levels(lexicon: Lexicon):
+    """The level of each text, or its chance if the lexicon has a curve."""
     matcher_of: dict[int, Matcher] = {}
 
     def levels(texts: pa.Array) -> pa.Array:
@@ -204,6 +205,8 @@ def _levels(lexicon: Lexicon):
             folded = fold(text.as_py() or "")
             weight = matcher_of[0].weight(folded)
             out[k] = level(weight, folded.count(" ")) if weight else 0.0
+        if lexicon.levels:
+            out = np.array(lexicon.chances)[np.searchsorted(lexicon.levels, out, side="right") - 1]
         return pa.array(out)
 
     return F.arrow_udf(levels, "double")
@@ -215,6 +218,4 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
     Only the text counts. Null and empty texts, like all texts without a term,
     get the curve's lowest value.
     """
-    found = _levels(lexicon)(text)
-    steps = F.array(*[F.struct(F.lit(float(at)).alias("at"), F.lit(float(p)).alias("chance")) for at, p in zip(lexicon.levels, lexicon.chances)])
-    return F.element_at(F.filter(steps, lambda step: step["at"] <= found), -1)["chance"]
+    return _levels(lexicon)(text)
