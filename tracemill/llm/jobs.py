@@ -6,10 +6,12 @@ returns one digest row per document.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tracemill.llm import katz
 from tracemill.llm.decontamination import find_leaks
 from tracemill.llm.jaccard import link_documents
 from tracemill.llm.mixing import plan_mix
@@ -58,3 +60,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return link_documents(_documents(spark, tables_dir))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of each text under a backoff model and under add-one word counts, with a seventh held out."""
+    docs, work = _documents(spark, tables_dir), Workspace(spark, "language-model")
+    model = katz.learn(docs.where(_part_of("doc_id", 7) != 2), work)
+    base = F.col("count_score") - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)
+    return katz.score(docs, model, work).select(
+        "doc_id", (_part_of("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+    )
