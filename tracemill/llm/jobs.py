@@ -6,15 +6,21 @@ returns one digest row per document.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
+from typing import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tracemill.llm import katz
 from tracemill.llm.decontamination import find_leaks
+from tracemill.llm.importance import resample
 from tracemill.llm.jaccard import link_documents
 from tracemill.llm.mixing import plan_mix
+from tracemill.llm.neighbours import with_following_text
+from tracemill.llm.term_fingerprints import fingerprint_texts, learn_band, likeness
 from tracemill.llm.token_files import read_token_files, write_token_files
 from tracemill.llm.toxicity import learn_lexicon, toxicity
 from tracemill.llm.workspace import Workspace
@@ -70,3 +76,31 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return katz.score(docs, model, work).select(
         "doc_id", (_part_of("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
     )
+
+
+def sampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half of all documents, sampled towards those labelled as of good quality."""
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1")
+    return resample(_documents(spark, tables_dir), good)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each text and of the same text with its last third replaced, and how alike they are.
+
+    The replacement is the start of the next document in descending doc_id. The
+    likeness to that document's own fingerprint shows what unrelated texts get.
+    """
+    docs = _documents(spark, tables_dir)
+    band = spark.sparkContext.broadcast(learn_band(docs))
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, following = (batch.column(k).to_pylist() for k in range(3))
+            edited = [t[: len(t) - len(t) // 3] + f[: len(t) // 3] for t, f in zip(texts, following)]
+            own, new, after = (fingerprint_texts(pa.array(x, pa.string()), band.value) for x in (texts, edited, following))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(ids, pa.int64()), "n_chars": pa.array([len(t) for t in texts], pa.int64()), "edited_sha256": [hashlib.sha256(e.encode()).hexdigest() for e in edited],
+                "fingerprint": own, "edited_fingerprint": new, "near_edited": [likeness(a, b) for a, b in zip(own, new)], "near_next": [likeness(a, b) for a, b in zip(own, after)],
+            })
+
+    return with_following_text(docs).mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
