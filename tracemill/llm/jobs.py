@@ -20,6 +20,7 @@ from tracemill.llm.importance import resample
 from tracemill.llm.jaccard import link_documents
 from tracemill.llm.mixing import plan_mix
 from tracemill.llm.neighbours import with_following_text
+from tracemill.llm.personal_data import KINDS, personal_data, train
 from tracemill.llm.term_fingerprints import fingerprint_texts, learn_band, likeness
 from tracemill.llm.token_files import read_token_files, write_token_files
 from tracemill.llm.toxicity import learn_lexicon, toxicity
@@ -104,3 +105,17 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
             })
 
     return with_following_text(docs).mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each text: counts and a checksum of the pattern matches, and all spans.
+
+    Spans that only the model finds are named likely_<kind>.
+    """
+    docs = _documents(spark, tables_dir)
+    found = docs.select("doc_id", personal_data(F.col("text"), train(docs)).alias("found"))
+    exact = F.filter("found", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.when(s["by_pattern"], s["kind"]).otherwise(F.concat(F.lit("likely_"), s["kind"])), s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind))
+    counts = [of_kind(kind).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed("found").alias("spans"))
