@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tracemill.llm.arrays import blocks, distinct_by_row, find_words, lists, mix, shingles, word_hashes
+from tracemill.llm.buckets import pack, sum_by_key, unpack
 from tracemill.llm.components import connected_components
 from tracemill.llm.workspace import Workspace
 
@@ -122,8 +123,22 @@ def _heads(width: int, percent: int, buckets: int):
     return send
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """For each set, how many entries of one bucket have a token that other sets have too."""
+def _count_shared(buckets: int):
+    """For each set, how many entries of one bucket of tokens have a token that other sets have too, sent to buckets of sets."""
+
+    def count(table: pa.Table) -> pa.Table:
+        sets, total = _shared_of_bucket(table)
+        return pa.Table.from_batches(pack(sets.view(np.uint64), buckets, counts=total))
+
+    return count
+
+
+def _sum_shared(table: pa.Table) -> pa.Table:
+    sets, shared = sum_by_key(*unpack(table, keys="<u8", counts="<i8"))
+    return pa.table({"set_id": sets.view(np.int64), "shared": shared})
+
+
+def _shared_of_bucket(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, counts, entries = [], [], []
     for row in table.to_pylist():
         tokens, sets, weights = (np.frombuffer(row[c], dtype=d) for c, d in (("tokens", np.uint64), ("sets", np.int64), ("weights", "<u4")))
@@ -140,7 +155,7 @@ def _count_shared(table: pa.Table) -> pa.Table:
         counts.append(weights[counted])
     sets, place = np.unique(np.concatenate(ids), return_inverse=True)
     total = np.bincount(place, weights=np.concatenate(counts), minlength=len(sets)).astype(np.int64)
-    return pa.table({"set_id": sets[total > 0], "shared": total[total > 0]})
+    return sets[total > 0], total[total > 0]
 
 
 def _whole_sets(width: int):
@@ -182,7 +197,8 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     entries = same.agg(F.sum((F.col("n") * (115 - percent) / 100 + 2) * F.col("copies"))).first()[0] or 0
     buckets = int(entries // ENTRIES_PER_BUCKET) + 1
     sent = docs.mapInArrow(_heads(width, percent, buckets), "bucket int, tokens binary, sets binary, weights binary")
-    shared = sent.groupBy("bucket").applyInArrow(_count_shared, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    counted = sent.groupBy("bucket").applyInArrow(_count_shared(buckets), "bucket int, keys binary, counts binary")
+    shared = counted.groupBy("bucket").applyInArrow(_sum_shared, "set_id long, shared long")
     least = F.floor((F.col("n") * percent + 99) / 100)
     likely = work.store(same.join(shared, "set_id").where(F.col("shared") >= F.col("copies") * (1 + F.floor(least / 12))).select("id", "n"), "likely")
 
@@ -229,9 +245,10 @@ def _link_sets(sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
     keyed = work.store(apart(rare.unionByName(pairs), ["key", "key2"]), "keyed")
 
     left, right = keyed.alias("l"), keyed.alias("r")
+    # Of two sets alike, all tokens before the first common one count against the few that may differ.
     overlap = F.floor((percent * (F.col("l.n") + F.col("r.n")) + 99 + percent) / (100 + percent))
     fits = (F.col("l.id") < F.col("r.id")) & (F.col("l.component") != F.col("r.component")) & _sizes_fit(F.col("l.n"), F.col("r.n"), percent)
-    within = 1 + F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place")) >= overlap
+    within = F.col("l.place") + F.col("r.place") - 2 <= F.col("l.n") + F.col("r.n") - 2 * overlap
     same_key = (F.col("l.key") == F.col("r.key")) & (F.col("l.key2") == F.col("r.key2"))
     crossing = left.join(right, same_key & fits & within).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     return links.unionByName(_alike(crossing, sets, percent))
