@@ -21,6 +21,7 @@ from tracemill.llm.jaccard import link_documents
 from tracemill.llm.mixing import plan_mix
 from tracemill.llm.neighbours import with_following_text
 from tracemill.llm.personal_data import KINDS, personal_data, train
+from tracemill.llm.repeats import remove_repeats
 from tracemill.llm.term_fingerprints import fingerprint_texts, learn_band, likeness
 from tracemill.llm.token_files import read_token_files, write_token_files
 from tracemill.llm.toxicity import learn_lexicon, toxicity
@@ -119,3 +120,12 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     of_kind = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind))
     counts = [of_kind(kind).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document repeat elsewhere, and a checksum of the rest."""
+    kept = remove_repeats(_documents(spark, tables_dir))
+    removed = F.aggregate("repeated", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return kept.select(
+        "doc_id", "n_bytes", F.coalesce(removed, F.lit(0)).alias("n_removed"), F.coalesce(F.array_size("repeated"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
