@@ -21,7 +21,7 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ſ"
 # tokenizer's own pattern must end one; all else runs on to the next white space.
 _PIECE = re.compile(
     rf" ?[{_LETTERS}]++(?![^\x00-\x7f])"
-    r"| ?[!-&(-@\[-`{-~]++(?![^\x00-\x7f'])"
+    r"| ?[!-&(-@\[-`{-~]++(?![^\x00-\x7f]|')"
     r"|[ \t-\r]+(?![^ \t-\r])"
     r"| ?[^ \t-\r]+"
     r"|[ \t-\r]"
@@ -30,6 +30,16 @@ _PIECE = re.compile(
 _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level vocabularies write for each byte."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned ids with the tokenizers library."""
 
@@ -43,21 +53,26 @@ class Encoder:
         self.added = [t["content"] for t in settings.get("added_tokens") or []]
         self.cache: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+
+    def _piece_ids(self, piece: str) -> bytes:
+        if not piece.removeprefix(" ").isalpha():
+            return self._ids(piece)
+        # One word is cut no further, so the vocabulary's merges apply to it at once.
+        letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return np.array([token.id for token in self.tokenizer.model.tokenize(letters)], dtype=self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of one whole text, without special tokens."""
         if not self.cuts or any(a in text for a in self.added) or not text.isascii() and _WIDE_SPACE.search(text):
-            return self._ids([text])[0]
+            return self._ids(text)
         pieces, cache = _PIECE.findall(text), self.cache
-        new = [p for p in dict.fromkeys(pieces) if p not in cache]
-        if new:
-            if len(cache) + len(new) > CACHED_PIECES:
-                cache.clear()
-                new = list(dict.fromkeys(pieces))
-            cache.update(zip(new, self._ids(new)))
-        return b"".join(map(cache.__getitem__, pieces))
+        new = {p: self._piece_ids(p) for p in set(pieces).difference(cache)}
+        if len(cache) < CACHED_PIECES:
+            cache.update(new)
+            new = {}
+        return b"".join([new[p] if p in new else cache[p] for p in pieces] if new else map(cache.__getitem__, pieces))
 
 
 _encoders: dict[str, Encoder] = {}

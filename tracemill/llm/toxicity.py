@@ -183,6 +183,8 @@ def fit_curve(levels: list[tuple[float, int]], base: float, least: int = 20) ->
     if len(steps) > 2 and steps[-1][1] < least:
         _, n, ones = steps.pop()
         steps[-1][1:] = [steps[-1][1] + n, steps[-1][2] + ones]
+    if len(steps) > 1:
+        steps[1][0] = 1e-9  # a longer text than any seen still holds a term
     chance = lambda step: (step[2] + base) / (step[1] + 1)
     merged: list[list[float]] = []
     for step in steps:
