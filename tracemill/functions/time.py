@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted date form: seconds precision, an optional 1-9 digit fraction, Z.
-ISO_INSTANT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+ISO_INSTANT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 _SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
 MICROS_PER_MS = 1_000

@@ -65,10 +65,10 @@ def run_batch(
     out = BatchOutputs(out_dir.rstrip("/"))
     run = TraceEnrichment(records, messages, config, staging=f"{out.root}/_staging")
 
-    sinks.write_quarantine(run.rejected, out.quarantine)
+    sinks.append_quarantine(run.rejected, out.quarantine)
     # The enriched rows feed both the published log and the current table.
     enriched = run._stage(run.enriched, "enriched")
-    sinks.write_enriched_log(enriched, out.enriched, config.output_topic)
+    sinks.append_enriched_log(enriched, out.enriched, config.output_topic)
     sinks.append_archive(run.traces, out.archive)
 
     previous = sinks.read_current_table(spark, out.current)
@@ -117,9 +117,10 @@ def reenrich_days(
     return rows.filter(in_range).select(*ENRICHED_COLUMNS)
 
 
-def rewrite_days(records: DataFrame, messages: DataFrame, first_day: date, last_day: date, enriched_path: str, config: TraceConfig = DEFAULT_CONFIG) -> None:
-    """Replaces those days in the enriched trace log with recomputed rows."""
-    sinks.write_enriched_log(reenrich_days(records, messages, first_day, last_day, config), enriched_path, config.output_topic)
+def rewrite_days(rows: DataFrame, first_day: date, last_day: date, enriched_path: str, config: TraceConfig = DEFAULT_CONFIG) -> None:
+    """Replaces those days in the enriched trace log with recomputed rows (see reenrich_days)."""
+    days = [first_day + timedelta(days=k) for k in range((last_day - first_day).days + 1)]
+    sinks.replace_enriched_days(rows, days, enriched_path, config.output_topic)
 
 
 def count_tables(archive: DataFrame, rejected: DataFrame, current_rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class TraceEnrichment:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return df.sparkSession.read.parquet(path).select(*df.columns)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
     @cached_property
     def classified(self) -> DataFrame:

@@ -11,9 +11,11 @@ folder, so reruns over the same input find their earlier output.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_CONFIG, TraceConfig
 from tracemill.operators import commits, reports, search
@@ -60,8 +62,8 @@ def quarantine_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected trace records, with the reason; written apart from valid ones."""
     run = enrichment(spark, tables_dir, stage=False)
     path = output_dir(spark, tables_dir, "quarantine")
-    sinks.write_quarantine(run.rejected, path)
-    return spark.read.parquet(path).select(*run.rejected.columns)
+    sinks.append_quarantine(run.rejected, path)
+    return sinks.read_table(spark, path, run.rejected.withColumn("day", F.lit(None).cast("date")).schema).select(*run.rejected.columns)
 
 
 def extract_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,11 +129,14 @@ def trace_aggregation_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_current_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored current table with this log's current traces upserted."""
+    """Upserts this log's current traces into the stored current table, as its next version; returns it."""
     from tracemill.operators.current import merge_current_traces as merge
 
     run = enrichment(spark, tables_dir)
-    return merge(record_source.read_stored_traces(spark, tables_dir), run.current)
+    path = output_dir(spark, tables_dir, "stored-current")
+    stored = sinks.read_current_table(spark, path)
+    sinks.write_current_table(merge(stored if stored is not None else record_source.read_stored_traces(spark, tables_dir), run.current), path)
+    return sinks.read_current_table(spark, path)
 
 
 def archive_raw_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,17 +151,22 @@ def publish_enriched_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the enriched stream as JSON key/value records; returns them."""
     run = enrichment(spark, tables_dir)
     path = output_dir(spark, tables_dir, "enriched")
-    sinks.write_enriched_log(run.enriched, path, run.config.output_topic)
-    return spark.read.parquet(path).select("key", "value", "topic")
+    sinks.append_enriched_log(run.enriched, path, run.config.output_topic)
+    return sinks.read_enriched_log(spark, path)
 
 
 def reenrich_date_range(
     spark: SparkSession, tables_dir: str, first_day: date = date(2026, 3, 4), last_day: date = date(2026, 3, 5)
 ) -> DataFrame:
-    """The enriched traces of a range of UTC days, as a full run gives them."""
+    """Recomputes the enriched traces of a range of UTC days, as a full run gives them, and replaces those days in the enriched log."""
     run = enrichment(spark, tables_dir, stage=False)
     staging = f"{work_root(spark)}/staging"
-    return batch.reenrich_days(run.records, run.messages, first_day, last_day, run.config, staging)
+    rows = batch.reenrich_days(run.records, run.messages, first_day, last_day, run.config, staging)
+    path = f"{staging}/reenriched-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    batch.rewrite_days(rows, first_day, last_day, output_dir(spark, tables_dir, "enriched"), run.config)
+    return rows
 
 
 def count_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,16 +326,6 @@ def consumption_by_group_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 def trace_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts and latencies per type and topic for the trace dashboard."""
     return reports.trace_dashboard(enrichment(spark, tables_dir).current)
-
-
-def stream_late_data_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records the continuous job would treat as too late, in stored order."""
-    from tracemill.operators.lateness import late_data_parity
-
-    run = enrichment(spark, tables_dir)
-    return late_data_parity(run.records, run.messages, run.enriched)
-
-
 def missing_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located SENDs whose message got no enriched ACK."""
     run = enrichment(spark, tables_dir)

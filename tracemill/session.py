@@ -39,7 +39,9 @@ def work_root(spark: SparkSession) -> str:
     checkpoint folder.
     """
     sc = spark.sparkContext
-    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: Spark adds a folder of its own for each session
+    # to the checkpoint folder in use, and tables must outlast the session.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)

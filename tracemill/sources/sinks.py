@@ -3,8 +3,8 @@ current trace table.
 
 * The enriched log is JSON key/value records in the broker layout, keyed by
   message position (plus group for COMMITs), written by UTC day of broker
-  time. Writing the same days again replaces them, so a rerun changes
-  nothing.
+  time. A run appends what the log does not hold yet, so slices of one day add
+  up and a rerun changes nothing; recomputed days replace the old ones.
 * The raw archive is append-only Parquet partitioned by day. Before
   appending, records already archived at the same trace-log position are
   removed with an anti join on (day, partition, offset), which reads only the
@@ -16,13 +16,17 @@ current trace table.
 from __future__ import annotations
 
 import re
+from datetime import date
+from functools import reduce
+from operator import and_
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tracemill.functions.time import day_of
-from tracemill.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, TRACE_COLUMNS
+from tracemill.schema import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, TRACE_COLUMNS, TRACE_SCHEMA
 
 ARCHIVE_COLUMNS = TRACE_COLUMNS + ["day"]
 ARCHIVE_KEY = ["day", "src_partition", "src_offset"]
@@ -47,15 +51,43 @@ def encode_enriched(enriched: DataFrame, topic: str = "_aggregatedTrace", keep:
     return enriched.select(key.alias("key"), value.alias("value"), F.lit(topic).alias("topic"), *keep)
 
 
-def write_enriched_log(enriched: DataFrame, path: str, topic: str = "_aggregatedTrace") -> None:
-    """Writes the encoded enriched stream by UTC day, replacing the days it holds."""
+def append_enriched_log(enriched: DataFrame, path: str, topic: str = "_aggregatedTrace") -> None:
+    """Appends the encoded enriched stream by UTC day, without the records that the log holds already."""
     records = encode_enriched(enriched.withColumn("day", day_of("ts")), topic, keep=["day"])
-    (
-        records.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    _append_new(records, path, ["day", "key", "value"])
+
+
+def replace_enriched_days(enriched: DataFrame, days: Sequence[date], path: str, topic: str = "_aggregatedTrace") -> None:
+    """Replaces whole days of the enriched log; a day without rows is left empty."""
+    records = encode_enriched(enriched.withColumn("day", day_of("ts")), topic, keep=["day"])
+    records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    held = {r.day for r in read_table(enriched.sparkSession, path, records.schema).filter(F.col("day").isin(list(days))).select("day").distinct().collect()}
+    fresh = {r.day for r in records.select("day").distinct().collect()}
+    for day in sorted(held - fresh):
+        # An empty file set under the day's own folder takes the place of its old rows.
+        records.limit(0).drop("day").write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
+
+
+def read_enriched_log(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, StructType.fromDDL("key string, value string, topic string, day date")).select("key", "value", "topic")
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet table, empty if its folder holds no data file yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Appends rows, partitioned by day, whose key the table does not hold; only the rows' own days are compared."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        days = [r.day for r in rows.select("day").distinct().collect()]
+        existing = read_table(spark, path, rows.schema).filter(F.col("day").isin(days)).select(*key)
+        matches = reduce(and_, [rows[c].eqNullSafe(existing[c]) for c in key])
+        rows = rows.join(existing, matches, "left_anti")
+    rows.write.mode("append").partitionBy("day").parquet(path)
 
 
 def publish_to_kafka(enriched: DataFrame, bootstrap_servers: str, topic: str = "_aggregatedTrace") -> None:
@@ -79,6 +111,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -102,37 +139,16 @@ def archive_rows(traces: DataFrame) -> DataFrame:
 
 def append_archive(traces: DataFrame, path: str) -> None:
     """Appends decoded traces not yet archived at their trace-log position."""
-    spark = traces.sparkSession
-    rows = archive_rows(traces)
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*ARCHIVE_KEY)
-        rows = rows.join(existing, ARCHIVE_KEY, "left_anti")
-    rows.write.mode("append").partitionBy("day").parquet(path)
+    _append_new(archive_rows(traces), path, ARCHIVE_KEY)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+    return read_table(spark, path, StructType([*TRACE_SCHEMA.fields, StructField("day", DateType())])).select(*ARCHIVE_COLUMNS)
 
 
 def append_quarantine(rejected: DataFrame, path: str) -> None:
     """Appends rejected records not yet quarantined at their trace-log position."""
-    spark = rejected.sparkSession
-    rows = rejected.withColumn("day", day_of("ts"))
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).select(*ARCHIVE_KEY)
-        rows = rows.join(existing, ARCHIVE_KEY, "left_anti")
-    rows.write.mode("append").partitionBy("day").parquet(path)
-
-
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Writes rejected records by day of broker time, replacing those days."""
-    (
-        rejected.withColumn("day", day_of("ts"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    _append_new(rejected.withColumn("day", day_of("ts")), path, ARCHIVE_KEY)
 
 
 def latest_version(spark: SparkSession, root: str) -> Optional[str]:

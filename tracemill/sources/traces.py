@@ -28,7 +28,12 @@ from tracemill.schema import (
     TRACE_VALUE_LENIENT_JSON,
 )
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PERMISSIVE = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Reasons for rejecting a record, in the order they are checked.
 REJECT_REASONS = ("null_value", "not_json", "bad_type", "bad_date", "bad_field")
@@ -39,11 +44,22 @@ QUARANTINE_COLUMNS = ["src_partition", "src_offset", "ts", "reason", "raw"]
 _FROM_KEY = ("topic", "partition", "offset", "groupId", "correlationId")
 
 
+def _one_object(text: Column) -> Column:
+    """Whether parsed text that starts with an object holds nothing after it.
+
+    The JSON reader stops after the first value. Only text with a second
+    bracket can hide more, so only that is read again, as part of an array.
+    """
+    ends_there = text.rlike(r"\}[ \t\r\n]*\z")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return ends_there & F.when(text.rlike(r"\}[\s\S]*\}|\]"), F.coalesce(alone, F.lit(False))).otherwise(F.lit(True))
+
+
 def _reason(value: Column, text: Column, strict: Column, lenient: Column) -> Column:
     is_object = (
         strict.isNotNull()
         & F.is_valid_utf8(text)
-        & text.rlike(r"\}[ \t\r\n]*$")
+        & _one_object(text)
         & (strict[CORRUPT].isNull() | (lenient.isNotNull() & lenient[CORRUPT].isNull()))
     )
     flagged = strict[CORRUPT].isNotNull()
@@ -58,21 +74,6 @@ def _reason(value: Column, text: Column, strict: Column, lenient: Column) -> Col
     )
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Spreads a batch scan that is narrower than the cluster over all cores.
-
-    JSON parsing is the costly step of decoding. A large log is read as many
-    file splits and is left as it is; a log of a few small files (fewer
-    splits than cores) is dealt round-robin first so that every core parses.
-    """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
-
-
 def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every record once per log position, decoded or with a reject reason.
 
@@ -86,14 +87,14 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     key = F.from_json(F.col("key").cast("string"), TRACE_KEY_JSON, _PERMISSIVE)
 
     parsed = (
-        spread(records)
-        .select(
+        records.select(
             F.col("partition").alias("src_partition"),
             F.col("offset").alias("src_offset"),
             F.col("timestamp").alias("ts"),
             F.col("value"),
             strict.alias("v"),
             key.alias("k"),
+            F.col("key").cast("string").alias("key_text"),
         )
         .withColumn(
             "lv", F.when(F.col("v")[CORRUPT].isNotNull(), F.from_json(text, TRACE_VALUE_LENIENT_JSON, _PERMISSIVE))
@@ -102,7 +103,8 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
     ok = F.col("reason").isNull()
-    key_ok = F.col("k").isNotNull() & F.col("k")[CORRUPT].isNull()
+    # An ill-typed field of the key is null; the others still count.
+    key_ok = F.col("k").isNotNull() & F.coalesce(_one_object(F.col("key_text")), F.lit(False))
 
     def field(name: str) -> Column:
         own = F.col("v")[name]

@@ -22,21 +22,34 @@ from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_CONFIG, TraceConfig
 from tracemill.operators import current, reports
-from tracemill.schema import ENRICHED_COLUMNS
+from tracemill.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from tracemill.sources import sinks
 from tracemill.sources.traces import accepted, classify_records, rejected
 from tracemill.streaming import commits, joins
-from tracemill.streaming.sources import LATENESS, correlation_stream, trace_stream
+from tracemill.streaming.sources import LATENESS, correlation_stream, every_trace, trace_stream
 
 CURRENT_BUCKETS = 64
 
 
-def _run(writer, trigger: Optional[dict]) -> None:
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _run(writers: list, trigger: Optional[dict]) -> None:
+    """Runs queries that read one another's tables, first to last.
+
+    A trigger that ends by itself lets each finish before the next begins. With
+    any other all run side by side until one fails or is stopped; then all stop.
+    """
+    trigger = trigger or {"availableNow": True}
+    if {"availableNow", "once"} & set(trigger):
+        for writer in writers:
+            writer.trigger(**trigger).start().awaitTermination()
+        return
+    queries = [writer.trigger(**trigger).start() for writer in writers]
+    try:
+        while all(q.isActive for q in queries):
+            for q in queries:
+                q.awaitTermination(1)
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def run_archive(records: DataFrame, archive_path: str, quarantine_path: str, checkpoint: str, trigger: Optional[dict] = None) -> None:
@@ -47,12 +60,12 @@ def run_archive(records: DataFrame, archive_path: str, quarantine_path: str, che
         sinks.append_archive(accepted(classified), archive_path)
         sinks.append_quarantine(rejected(classified), quarantine_path)
 
-    _run(records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
+    _run([records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)], trigger)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: Optional[dict]) -> None:
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
-    _run(writer, trigger)
+    _run([writer], trigger)
 
 
 def run_send_ack(records: DataFrame, messages: DataFrame, out_path: str, checkpoint: str,
@@ -67,14 +80,14 @@ def run_send_ack(records: DataFrame, messages: DataFrame, out_path: str, checkpo
 def run_consume(records: DataFrame, messages: DataFrame, out_path: str, checkpoint: str,
                 config: TraceConfig = DEFAULT_CONFIG, trigger: Optional[dict] = None) -> None:
     """CONSUMEs, provisional and enriched, appended to ``out_path``."""
-    traces = trace_stream(records)
+    traces = every_trace(records)
     located = joins.located_stream(traces, correlation_stream(messages, config), config)
     _file_sink(joins.consumed_stream(traces, located, config), out_path, checkpoint, trigger)
 
 
 def run_commits(records: DataFrame, out_path: str, checkpoint: str, trigger: Optional[dict] = None) -> None:
     """Matched and unmatched COMMITs, appended to ``out_path``."""
-    _file_sink(commits.match_commits_stream(trace_stream(records)), out_path, checkpoint, trigger)
+    _file_sink(commits.match_commits_stream(every_trace(records)), out_path, checkpoint, trigger)
 
 
 def compact_current(rows: DataFrame, current_path: str, staging: str, buckets: int = CURRENT_BUCKETS) -> None:
@@ -117,7 +130,7 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
                     config: TraceConfig = DEFAULT_CONFIG, trigger: Optional[dict] = None) -> None:
     """The whole continuous job, as a chain of queries through file tables.
 
-    1. Decode: the trace log, deduplicated with a watermark, into
+    1. Decode: the trace log, late records included, into
        ``decoded``; malformed records into ``quarantine``; correlation ids of
        the messages into ``correlations``.
     2. Locate: SENDs joined to messages (one copy of that join state) into
@@ -136,7 +149,9 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
     spark = records.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in ("decoded", "correlations", "located", "enriched", "current", "quarantine")}
 
-    decoded = trace_stream(records)
+    for name in ("decoded", "correlations", "located"):
+        sinks.make_folder(spark, paths[name])
+    decoded = every_trace(records)
     correlations = correlation_stream(messages, config)
     located_schema = joins.located_stream(decoded, correlations, config).schema
     queries = [
@@ -146,12 +161,10 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
             lambda b, i: sinks.append_quarantine(rejected(classify_records(b)), paths["quarantine"])
         ).option("checkpointLocation", f"{checkpoint}/quarantine"),
     ]
-    for q in queries:
-        _run(q, trigger)
 
     traces = _table_stream(spark, paths["decoded"], decoded.schema, "ts")
     located = joins.located_stream(traces, _table_stream(spark, paths["correlations"], correlations.schema, "ts"), config)
-    _run(located.writeStream.format("parquet").option("path", paths["located"]).option("checkpointLocation", f"{checkpoint}/located"), trigger)
+    queries.append(located.writeStream.format("parquet").option("path", paths["located"]).option("checkpointLocation", f"{checkpoint}/located"))
 
     traces = _table_stream(spark, paths["decoded"], decoded.schema, "ts")
     located = _table_stream(spark, paths["located"], located_schema, "m_ts")
@@ -168,13 +181,14 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
         session = batch.sparkSession
         part = f"{paths['enriched']}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(part)
-        compact_current(session.read.parquet(part).select(*ENRICHED_COLUMNS), paths["current"], f"{out_dir}/_staging")
+        compact_current(session.read.schema(batch.schema).parquet(part).select(*ENRICHED_COLUMNS), paths["current"], f"{out_dir}/_staging")
         if sinks.path_exists(session, paths["current"]):
             table = read_current(session, paths["current"])
             reports.over_consumption(table).write.mode("overwrite").parquet(f"{out_dir}/over_consumption")
             reports.hourly_latency(table).write.mode("overwrite").parquet(f"{out_dir}/hourly_latency")
 
-    _run(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/enriched"), trigger)
+    queries.append(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/enriched"))
+    _run(queries, trigger)
 
 
 # Ready-to-run continuous jobs over a folder of stored logs. Each call works
@@ -211,7 +225,7 @@ def stream_send_ack(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _fresh(spark, "send-ack")
     records, messages = _logs(spark, tables_dir)
     run_send_ack(records, messages, f"{out}/rows", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/rows").select(*ENRICHED_COLUMNS)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/rows")
 
 
 def stream_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +233,7 @@ def stream_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _fresh(spark, "consume")
     records, messages = _logs(spark, tables_dir)
     run_consume(records, messages, f"{out}/rows", f"{out}/_checkpoint")
-    return current.current_traces(spark.read.parquet(f"{out}/rows").select(*ENRICHED_COLUMNS))
+    return current.current_traces(spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/rows"))
 
 
 def stream_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +241,7 @@ def stream_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _fresh(spark, "commit")
     records, _ = _logs(spark, tables_dir)
     run_commits(records, f"{out}/rows", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/rows").select(*ENRICHED_COLUMNS)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/rows")
 
 
 def _aggregated(spark: SparkSession, tables_dir: str) -> str:
