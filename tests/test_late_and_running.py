@@ -62,13 +62,16 @@ def test_running_job_takes_new_files_until_stopped(spark, scratch):
     traces, messages, out = f"{scratch}/traces", f"{scratch}/messages", f"{scratch}/out"
     _release(spark, [message("t", 0, 5, at(0), [("correlationId", b"x")])], messages, scratch, 0)
     _release(spark, [_trace("s1", "SEND", -10, 0, topic="t", correlationId="x")], traces, scratch, 0)
+    # Few partitions, as every micro-batch commits the state of each.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
     job = threading.Thread(target=sj.run_aggregation, args=(read_record_stream(spark, traces), read_record_stream(spark, messages), out, f"{scratch}/cp"), kwargs={"trigger": {"processingTime": "1 second"}})
     job.start()
 
     def current(wanted):
-        for _ in range(150):
+        for _ in range(60):
             time.sleep(1)
-            if sinks.path_exists(spark, f"{out}/current") and {r.id for r in sj.read_current(spark, f"{out}/current").collect()} == wanted:
+            if {r.id for r in sj.read_current(spark, out).collect()} == wanted:
                 return True
         return False
 
@@ -80,4 +83,5 @@ def test_running_job_takes_new_files_until_stopped(spark, scratch):
         for query in spark.streams.active:
             query.stop()
         job.join(60)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert not job.is_alive()

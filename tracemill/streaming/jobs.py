@@ -8,8 +8,7 @@ resumes where the last committed micro-batch ended.
 
 Sinks are idempotent, so a micro-batch replayed after a failure changes
 nothing: the archive and quarantine anti-join on the trace-log position, the
-enriched log is a file sink (exactly-once through its own commit log) and the
-current table is compacted by id.
+enriched log is written by batch number and the current table is merged by id.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tracemill.config import DEFAULT_CONFIG, TraceConfig
 from tracemill.operators import current, reports
@@ -28,7 +28,8 @@ from tracemill.sources.traces import accepted, classify_records, rejected
 from tracemill.streaming import commits, joins
 from tracemill.streaming.sources import LATENESS, correlation_stream, every_trace, trace_stream
 
-CURRENT_BUCKETS = 64
+#: Micro-batches between two compacted versions of the current table.
+COMPACT_EVERY = 20
 
 
 def _run(writers: list, trigger: Optional[dict]) -> None:
@@ -90,35 +91,19 @@ def run_commits(records: DataFrame, out_path: str, checkpoint: str, trigger: Opt
     _file_sink(commits.match_commits_stream(every_trace(records)), out_path, checkpoint, trigger)
 
 
-def compact_current(rows: DataFrame, current_path: str, staging: str, buckets: int = CURRENT_BUCKETS) -> None:
-    """Folds new enriched rows into the current table, one row per id.
+def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current table of the continuous job: one row per trace id.
 
-    The table is partitioned by a hash bucket of the id; only the buckets the
-    new rows touch are read, merged with ``current_traces`` and replaced.
+    It is the last compacted version and the enriched batches since, merged by
+    id. Both are only ever added to, so it can be read while the job runs.
     """
-    spark = rows.sparkSession
-    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    merged_input = keyed.select(*ENRICHED_COLUMNS)
-    if sinks.path_exists(spark, current_path):
-        old = spark.read.parquet(current_path).filter(F.col("bucket").isin(touched)).select(*ENRICHED_COLUMNS)
-        merged_input = merged_input.unionByName(old)
-    merged = current.current_traces(merged_input).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    staged = f"{staging.rstrip('/')}/compact-{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(current_path)
-    )
-
-
-def read_current(spark: SparkSession, current_path: str) -> DataFrame:
-    return spark.read.parquet(current_path).select(*ENRICHED_COLUMNS)
+    version = sinks.latest_version(spark, f"{out_dir}/current")
+    done = int(version.rsplit("/v", 1)[1]) if version else -1
+    schema = StructType([*ENRICHED_SCHEMA.fields, StructField("batch", LongType())])
+    rows = sinks.read_table(spark, f"{out_dir}/enriched", schema).filter(F.col("batch") > done).select(*ENRICHED_COLUMNS)
+    if version:
+        rows = rows.unionByName(spark.read.schema(ENRICHED_SCHEMA).parquet(version))
+    return current.current_traces(rows)
 
 
 def _table_stream(spark: SparkSession, path: str, schema, time_col: str, lateness: str = LATENESS) -> DataFrame:
@@ -136,9 +121,9 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
     2. Locate: SENDs joined to messages (one copy of that join state) into
        ``located``.
     3. Enrich: located SENDs, ACKs, eager CONSUMEs and matched COMMITs,
-       appended to ``enriched``; after each micro-batch ``current`` is
-       compacted by id and the over-consumption and hourly latency reports
-       are refreshed from it.
+       appended to ``enriched``, which now and then is compacted by id into
+       the next version of ``current`` (see ``read_current``); the
+       over-consumption and hourly latency reports are refreshed.
 
     Each stage is exactly-once through its file sink or an idempotent
     foreachBatch; each reads its input tables as streams, so deduplication
@@ -181,11 +166,11 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
         session = batch.sparkSession
         part = f"{paths['enriched']}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(part)
-        compact_current(session.read.schema(batch.schema).parquet(part).select(*ENRICHED_COLUMNS), paths["current"], f"{out_dir}/_staging")
-        if sinks.path_exists(session, paths["current"]):
-            table = read_current(session, paths["current"])
-            reports.over_consumption(table).write.mode("overwrite").parquet(f"{out_dir}/over_consumption")
-            reports.hourly_latency(table).write.mode("overwrite").parquet(f"{out_dir}/hourly_latency")
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            read_current(session, out_dir).write.mode("overwrite").parquet(f"{paths['current']}/v{batch_id:08d}")
+        table = read_current(session, out_dir)
+        reports.over_consumption(table).write.mode("overwrite").parquet(f"{out_dir}/over_consumption")
+        reports.hourly_latency(table).write.mode("overwrite").parquet(f"{out_dir}/hourly_latency")
 
     queries.append(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/enriched"))
     _run(queries, trigger)
@@ -253,7 +238,7 @@ def _aggregated(spark: SparkSession, tables_dir: str) -> str:
 
 def trace_aggregation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current table kept by the continuous job."""
-    return read_current(spark, f"{_aggregated(spark, tables_dir)}/current")
+    return read_current(spark, _aggregated(spark, tables_dir))
 
 
 def stream_over_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
