@@ -11,7 +11,10 @@ Three steps keep the work near linear in the number of documents. Equal sets
 count once. Documents that share too few tokens with any other document, judged
 by a longer prefix in hash order, are set aside before tokens are counted. And
 inside an index entry all documents are first compared with one central
-document; only those that still lie in different components are paired.
+document, then with a few neighbours in an order that changes from entry to
+entry; only those that still lie in different components are paired. A pair is
+formed only if parity bitmaps of its sets, which never overstate how many tokens
+differ, allow it to be alike.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ FREQUENT = 50
 ENTRIES_PER_BUCKET = 1_000_000
 #: Ids of at most so many sets are broadcast to the scan that reads their texts.
 BROADCAST_SETS = 2_000_000
+#: 64-bit words of a set's parity bitmap.
+BITMAP_WORDS = 8
+#: Following documents that each one is compared with in an index entry before all pairs are.
+NEIGHBOURS = 2
 
 
 def least_overlap(size, percent: int):
@@ -158,10 +165,23 @@ def _shared_of_bucket(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return sets[total > 0], total[total > 0]
 
 
+def _parities(values: np.ndarray, rows: np.ndarray, n_rows: int) -> pa.Array:
+    """For each set, a bitmap that says of which bins it holds an odd number of tokens."""
+    bins = 64 * BITMAP_WORDS
+    odd = np.bincount(rows * bins + (values % np.uint64(bins)).astype(np.int64), minlength=n_rows * bins) % 2
+    return pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd.astype(bool)).view(np.int64)), BITMAP_WORDS).cast(pa.list_(pa.int64()))
+
+
+def _least_difference(a: str, b: str) -> Column:
+    """Bins in which two bitmaps differ; at least as many tokens are in one set alone."""
+    words = [F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(BITMAP_WORDS)]
+    return sum(words[1:], words[0])
+
+
 def _whole_sets(width: int):
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values, rows, sizes in _sets(batches, width):
-            yield pa.RecordBatch.from_arrays([ids, lists(values, rows, len(sizes))], ["id", "tokens"])
+            yield pa.RecordBatch.from_arrays([ids, lists(values, rows, len(sizes)), _parities(values, rows, len(sizes))], ["id", "tokens", "bitmap"])
 
     return read
 
@@ -173,6 +193,23 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").where(100 * common >= percent * (F.size("a_tokens") + F.size("b_tokens") - common)).select("a", "b")
 
 
+def _near_neighbours(percent: int):
+    """Pairs of rows that follow each other within a key and may be alike; rows come sorted by key."""
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, key2, ids, n, component = (batch.column(c).to_numpy() for c in ("key", "key2", "id", "n", "component"))
+            bitmaps = batch.column("bitmap").flatten().to_numpy().reshape(-1, BITMAP_WORDS)
+            for k in range(1, NEIGHBOURS + 1):
+                at = np.flatnonzero((key[k:] == key[:-k]) & (key2[k:] == key2[:-k]) & (component[k:] != component[:-k]))
+                both = n[at] + n[at + k]
+                differ = np.bitwise_count(bitmaps[at] ^ bitmaps[at + k]).sum(axis=1, dtype=np.int64)
+                at = at[differ <= both - 2 * ((percent * both + 99 + percent) // (100 + percent))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[at], ids[at + k])), pa.array(np.maximum(ids[at], ids[at + k]))], ["a", "b"])
+
+    return pair
+
+
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
@@ -204,7 +241,7 @@ def link_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
 
     ids = likely.select(F.col("id").alias("doc_id"))
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_SETS else ids
-    sets = work.store(docs.join(ids, "doc_id", "left_semi").mapInArrow(_whole_sets(width), "id long, tokens array<long>").dropDuplicates(["id"]), "sets")
+    sets = work.store(docs.join(ids, "doc_id", "left_semi").mapInArrow(_whole_sets(width), "id long, tokens array<long>, bitmap array<long>").dropDuplicates(["id"]), "sets")
     found = connected_components(_link_sets(sets, work, percent), work, "all")
 
     every = every.join(same.select("set_id", "set_check", "id"), ["set_id", "set_check"], "left")
@@ -242,13 +279,22 @@ def _link_sets(sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
     other = F.posexplode("of").alias("i", "t")
     pairs = common.select("id", "n", "component", "of", other).select("id", "n", "component", "t", F.explode(F.slice("of", F.col("i") + 2, F.size("of"))).alias("u"))
     pairs = pairs.select(F.col("t.token").alias("key"), F.col("u.token").alias("key2"), "id", "n", F.least("t.place", "u.place").alias("place"), "component")
-    keyed = work.store(apart(rare.unionByName(pairs), ["key", "key2"]), "keyed")
+    keyed = work.store(apart(rare.unionByName(pairs), ["key", "key2"]).join(sets.select("id", "bitmap"), "id"), "keyed")
+
+    # Range partitions may cut an entry: what neighbours miss there, the join of all pairs below finds.
+    mixed = keyed.repartitionByRange("key", "key2", F.xxhash64("key", "key2", "id")).sortWithinPartitions("key", "key2", F.xxhash64("key", "key2", "id"))
+    beside = mixed.mapInArrow(_near_neighbours(percent), "a long, b long").distinct()
+    links = work.store(links.unionByName(_alike(beside, sets, percent)), "beside")
+    joined = connected_components(links, work, "joined")
+    keyed = keyed.drop("component").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    keyed = work.store(apart(keyed, ["key", "key2"]), "apart")
 
     left, right = keyed.alias("l"), keyed.alias("r")
     # Of two sets alike, all tokens before the first common one count against the few that may differ.
     overlap = F.floor((percent * (F.col("l.n") + F.col("r.n")) + 99 + percent) / (100 + percent))
     fits = (F.col("l.id") < F.col("r.id")) & (F.col("l.component") != F.col("r.component")) & _sizes_fit(F.col("l.n"), F.col("r.n"), percent)
-    within = F.col("l.place") + F.col("r.place") - 2 <= F.col("l.n") + F.col("r.n") - 2 * overlap
+    may_differ = F.col("l.n") + F.col("r.n") - 2 * overlap
+    within = (F.col("l.place") + F.col("r.place") - 2 <= may_differ) & (_least_difference("l.bitmap", "r.bitmap") <= may_differ)
     same_key = (F.col("l.key") == F.col("r.key")) & (F.col("l.key2") == F.col("r.key2"))
     crossing = left.join(right, same_key & fits & within).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
     return links.unionByName(_alike(crossing, sets, percent))
