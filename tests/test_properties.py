@@ -1,7 +1,6 @@
 """Operators against brute-force models on small generated inputs (made up for the test)."""
 
 import random
-from datetime import timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -137,4 +136,3 @@ def test_window_join_rejects_negative_window(spark):
     l = spark.createDataFrame([(1, at(0))], "k int, t timestamp")
     with pytest.raises(ValueError):
         window_join(l, l.selectExpr("k as k2", "t as t2"), [("k", "k2")], "t", "t2", -1)
-    assert timedelta(0) == timedelta(0)
