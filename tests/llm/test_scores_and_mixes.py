@@ -104,6 +104,36 @@ def test_model_adds_up_to_one(spark, docs, empty):
     assert katz.score(docs, katz.learn(empty, nothing), nothing).count() == docs.count()
 
 
+@pytest.mark.parametrize("share", [katz.KEPT_SHARE, 0.004, 2.0])
+def test_every_pair_counts_however_rare(spark, docs, monkeypatch, share):
+    """Scores equal the formula over all counts, whichever words and pairs are frequent enough to go to every task."""
+    monkeypatch.setattr(katz, "KEPT_SHARE", share)
+    monkeypatch.setattr(katz, "KEYS_PER_BUCKET", 5_000)
+    work, texts = Workspace(spark, "test"), {r.doc_id: [*(r.text or "").split(), None] for r in docs.collect()}
+    training = {i: t for i, t in texts.items() if i % 3}
+    single = Counter(w for t in training.values() for w in t)
+    pairs = Counter(p for t in training.values() for p in zip([None, *t], t))
+    factors, pair_factors = (katz.discounts(np.bincount([min(n, 7) for n in c.values()], minlength=8)) for c in (single, pairs))
+    total = sum(single.values())
+    unknown = sum((1 - factors[min(n, 6)]) * n for n in single.values()) / total or 1 / (total + 1)
+    total += all(n > 5 for n in single.values())
+    chance = {w: n * factors[min(n, 6)] / total for w, n in single.items()}
+    seen, shorter = Counter(), Counter()
+    for (h, w), n in pairs.items():
+        seen[h] += n * pair_factors[min(n, 6)]
+        shorter[h] += chance[w]
+    whole = {h: n + (seen[h] > n - 1e-6) for h, n in single.items()}
+
+    def expected(h, w):
+        if n := pairs[h, w]:
+            return n * pair_factors[min(n, 6)] / whole[h]
+        return chance.get(w, unknown) * ((1 - seen[h] / whole[h]) / (1 - shorter[h]) if h in whole else 1)
+
+    scores = {r.doc_id: r for r in katz.score(docs, katz.learn(docs.where("doc_id % 3 <> 0"), work), work).collect()}
+    assert {i: r.score for i, r in scores.items()} == pytest.approx({i: sum(np.log10(expected(h, w)) for h, w in zip([None, *t], t)) for i, t in texts.items()})
+    assert {i: (r.n_tokens, r.n_known) for i, r in scores.items()} == {i: (len(t), sum(w in single for w in t)) for i, t in texts.items()}
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs, empty):
     band = learn_band(docs, 0.001, 0.9)
     texts = [r.text or "" for r in docs.where("length(text) > 100").orderBy("doc_id").limit(60).collect()]
