@@ -85,6 +85,16 @@ def test_lexicon_finds_disguised_terms(spark, empty):
     assert learn_lexicon(empty, labels).terms == {}
 
 
+def test_copies_neither_add_nor_remove_terms(spark):
+    """The insults and all texts are made up for the test."""
+    draw = random.Random(7)
+    rows = [(f"{words(draw, 20)} {'grobnik' if k % 4 == 0 else ''} {words(draw, 5)}", int(k % 4 == 0)) for k in range(400)]
+    rows += [(f"{words(draw, 20)} grobnik plomf {words(draw, 5)}", 1)] * 300
+    texts = spark.createDataFrame([(k, t) for k, (t, _) in enumerate(rows)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, bad) for k, (_, bad) in enumerate(rows)], "doc_id long, toxic int")
+    assert list(learn_lexicon(texts, labels).terms) == ["grobnik"]
+
+
 def test_model_adds_up_to_one(spark, docs, empty):
     work = Workspace(spark, "test")
     model = katz.learn(docs, work)

@@ -133,20 +133,23 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     Reads at most about LABELLED_ROWS labelled rows, picked by the hash of
     doc_id. A term is a word of at least TERM_SUPPORT toxic rows, and TERM_SHARE
     of them, whose log odds to occur in a toxic rather than a clean row reach TERM_LOG_ODDS even if one
-    more clean row had it. It must also have about as many different
+    more clean row had it. Copies of a text count as one row, toxic if at least
+    half of their labels say so. A term must also have about as many different
     neighbours as rows, which tells it from words that only recur in copies of
-    one text. An exception is a pair of words with a term in it that is common
+    nearly the same text. An exception is a pair of words with a term in it that is common
     in clean rows and rare in toxic ones. Without labels of both kinds the
     lexicon is empty and every text gets the share of toxic rows.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = LABELLED_ROWS / max(labels.count(), LABELLED_ROWS)
     picked = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * share)))
-    labelled = docs.select("doc_id", "text").join(picked, "doc_id")
+    copies = docs.select("doc_id", "text").join(picked, "doc_id").groupBy(F.xxhash64("text"))
+    labelled = copies.agg(F.first("text").alias("text"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")).select("text", "toxic").persist()
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     base = (toxic + 0.5) / (toxic + clean + 1)
     if not toxic or not clean:
+        labelled.unpersist()
         return Lexicon({}, (), (0.0,), (base,))
 
     phrase, bad, good = F.col("phrase"), F.col("bad"), F.col("good")
@@ -164,6 +167,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
 
     raw = Lexicon(terms, exceptions, (), ())
     levels = sorted((r.level, r.toxic) for r in labelled.select("toxic", _levels(raw)(F.col("text")).alias("level")).collect())
+    labelled.unpersist()
     return raw._replace(**dict(zip(("levels", "chances"), fit_curve(levels, base))))
 
 
