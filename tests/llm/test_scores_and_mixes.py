@@ -71,6 +71,13 @@ def test_leaks_are_found_in_any_case_and_clean_texts_stay(spark, empty):
     assert find_leaks(empty, benchmark).count() == 0
 
 
+def test_a_document_that_is_most_of_an_item_is_a_leak(spark):
+    item = words(random.Random(6), 50)
+    rows = [(0, item.rsplit(" ", 1)[0]), (1, item.split(" ", 1)[1]), (2, " ".join(item.split()[:20])), (3, item)]
+    leaks = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item), (8, words(random.Random(8), 90))], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, round(r.similarity, 2), r.n_words) for r in leaks.collect()) == [(0, 7, 0.98, 49), (1, 7, 0.98, 49), (3, 7, 1.0, 50)]
+
+
 def test_lexicon_finds_disguised_terms(spark, empty):
     """The insult and all texts are made up for the test."""
     draw = random.Random(7)

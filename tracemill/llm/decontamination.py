@@ -3,7 +3,8 @@
 Every window of a document that is as long as a benchmark item gets a SimHash
 fingerprint of its weighted word shingles. An index over blocks of the
 fingerprints' bits returns every item within a Hamming radius of the window,
-and the exact weighted similarity of the shingles decides.
+and the exact weighted similarity of the shingles decides. A document shorter
+than an item is one window, as it can be that item with a few words missing.
 
 A window can only reach the similarity if that share of its weight lies on
 shingles that some item has, so fingerprints are made for those windows alone;
@@ -113,11 +114,11 @@ def _leaks_of_row(index: Index, values: np.ndarray, weight: np.ndarray, known: n
     total, shared = np.concatenate([[0], np.cumsum(weight)]), np.concatenate([[0], np.cumsum(weight * known)])
     ballots, out = None, []
     for items in index.by_length:
-        n = items.length
-        if n > len(values):
-            break
+        n = min(items.length, len(values))
         starts = np.flatnonzero(shared[n:] - shared[:-n] >= (SIMILARITY - 1e-9) * (total[n:] - total[:-n]))
         if not len(starts):
+            if n == len(values):
+                break  # longer items would get the same window
             continue
         if ballots is None:
             ballots = np.concatenate([np.zeros((1, BITS)), np.cumsum(votes(values, weight), axis=0)])
@@ -158,8 +159,7 @@ def _find_leaks(indexes: list[Index]):
 def leaked_items(text: Column, items: list[str]) -> Column:
     """An array of the benchmark items (their places in the list) that a text holds.
 
-    Case and ASCII punctuation don't count. A null text, and a text shorter
-    than every item, holds none. Items are searched ITEMS_PER_PASS at a time.
+    Case and ASCII punctuation don't count. A null text holds none. Items are searched ITEMS_PER_PASS at a time.
     """
     passes = [_find_leaks(index_items(items[k : k + ITEMS_PER_PASS], k))(text) for k in range(0, len(items), ITEMS_PER_PASS)]
     return F.concat(*passes) if passes else F.array().cast(LEAKS)
