@@ -179,6 +179,16 @@ def test_personal_data(spark, docs, empty):
     assert docs.select(personal_data(F.col("text"), train(empty))).count() == docs.count()
 
 
+def test_addresses_with_a_sign_for_the_at(spark):
+    """All names and addresses are made up for the test."""
+    draw = random.Random(11)
+    rows = [(k, f"mail {words(draw, 1)}.{words(draw, 1)}@{words(draw, 1)}.example.com or call 555 {k} now", "a", 0, "x") for k in range(80)]
+    model = train(spark.createDataFrame(rows, SCHEMA))
+    tried = ["write to ann.lee(at)mail.example.com today", "write to ann.lee[at]mail.example.com today", "write to ann.lee (AT) mail.example.com today", "write to ann.lee(at) mail.example.com today", "they write at home (as ever)"]
+    found = [r.f for r in spark.createDataFrame([(t,) for t in tried], "text string").select(personal_data(F.col("text"), model).alias("f")).collect()]
+    assert [[(s.kind, t[s.start : s.end], s.by_pattern) for s in f] for t, f in zip(tried, found)] == [[("email", t[9:-6], False)] for t in tried[:4]] + [[]]
+
+
 def test_sample_is_exact_and_leans_to_the_target(spark, docs, empty):
     draw = random.Random(9)
     rows = [(k, ("good " if k % 2 else "poor ") * 10 + words(draw, 30), "a", 0, "x") for k in range(400)]

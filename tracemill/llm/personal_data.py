@@ -34,6 +34,11 @@ LONGEST_SPAN, LONGEST_RUN = 5, 40
 SURE = 0.95
 _WORD = re.compile(r"[^ \t-\r]+")
 _TELLING = re.compile(r"[0-9@]")
+#: What people write for the @ of an address, as in name(at)host or name [at] host.
+_AT = re.compile(r"\s?[(\[{<]\s?[Aa][Tt]\s?[)\]}>]\s?")
+#: A digit, an @ or a sign for it; starts with a plain set of characters, which is fast to search for.
+_CANDIDATE = re.compile(r"[0-9@(\[{<](?:(?<=[0-9@])|\s?[Aa][Tt]\s?[)\]}>])")
+_BLANKS = " \t\n\r\x0b\x0c"
 
 SPANS = "array<struct<kind:string, start:int, end:int, by_pattern:boolean>>"
 
@@ -72,26 +77,37 @@ class Word(NamedTuple):
     start: int
 
 
+def _telling_words(text: str) -> Iterator[Word]:
+    """Words with a digit or @ in them. A sign for an @ and the words on both sides of it are one word."""
+    place = 0
+    while m := _CANDIDATE.search(text, place):
+        start = m.start()
+        if m.end() > start + 1 and start - 1 > place and text[start - 1] in _BLANKS and text[start - 2] not in _BLANKS:
+            start -= 1
+        while start > place and text[start - 1] not in _BLANKS:
+            start -= 1
+        place = _WORD.match(text, start).end()
+        while (sign := _AT.search(text, max(start, place - 6), place + 8)) and sign.start() <= place <= sign.end() and (after := _WORD.match(text, sign.end())):
+            place = after.end()
+        yield Word(text[start:place], start)
+
+
 def telling_runs(text: str) -> Iterator[tuple[str, list[Word]]]:
-    """Runs of neighbouring words with a digit or @ in each, and the word before the run.
+    """Runs of neighbouring telling words, and the word before each run.
 
     Only such words can be in a span, so nothing else is looked at. Runs longer
     than LONGEST_RUN, as in tables of numbers, are cut.
     """
-    before, run, place = "", [], 0
-    while m := _TELLING.search(text, place):
-        start = m.start()
-        while start > place and text[start - 1] not in " \t\n\r\x0b\x0c":
-            start -= 1
-        word = _WORD.match(text, start)
-        if run and (len(run) == LONGEST_RUN or text[run[-1].start + len(run[-1].text) : start].strip(" \t\n\r\x0b\x0c")):
+    before, run = "", []
+    for word in _telling_words(text):
+        start = word.start
+        if run and (len(run) == LONGEST_RUN or text[run[-1].start + len(run[-1].text) : start].strip(_BLANKS)):
             yield before, run
             run = []
         if not run:
             before = text[max(0, start - 30) : start].split()[-1:] or [""]
             before = before[0].lower()
-        run.append(Word(word[0], start))
-        place = word.end()
+        run.append(word)
     if run:
         yield before, run
 
@@ -105,7 +121,7 @@ def _trimmed(words: list[Word]) -> tuple[int, int]:
 
 
 def _features(before: str, words: list[Word]) -> tuple[str, ...]:
-    text = " ".join(w.text for w in words).strip(".,;:!?\"'<>[]{}*&%$#=|")
+    text = _AT.sub("(at)", " ".join(w.text for w in words)).strip(".,;:!?\"'<>[]{}*&%$#=|")
     digits = re.sub("[^0-9]", "", text)
     shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]", "9", text))
     letters = sum(c.isalpha() for c in text)
@@ -236,11 +252,11 @@ def personal_data(text: Column, model: Optional[Model] = None) -> Column:
             text = text.as_py() or ""
             found = pattern_spans(text)
             spans = [(*s, True) for s in found]
-            if model is not None and _TELLING.search(text):
+            if model is not None:
                 for before, run in telling_runs(text):
                     end = run[-1].start + len(run[-1].text)
                     near = [s for s in found if s.start < end and s.end > run[0].start]
-                    if sum(sum(c.isdigit() for c in w.text) for w in run) >= 7 or any("at" in w.text or "@" in w.text for w in run):
+                    if sum(sum(c.isdigit() for c in w.text) for w in run) >= 7 or any("at" in w.text.lower() or "@" in w.text for w in run):
                         spans += [(*s, False) for s in model.spans(before, run) if not any(s.start < f.end and s.end > f.start for f in near)]
             out.append([dict(zip(("kind", "start", "end", "by_pattern"), s)) for s in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))])
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("by_pattern", pa.bool_())])))
