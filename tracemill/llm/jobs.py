@@ -18,6 +18,7 @@ from tracemill.llm import katz
 from tracemill.llm.decontamination import find_leaks
 from tracemill.llm.importance import resample
 from tracemill.llm.jaccard import link_documents
+from tracemill.llm.lexical_search import rank_documents
 from tracemill.llm.mixing import plan_mix
 from tracemill.llm.neighbours import with_following_text
 from tracemill.llm.personal_data import KINDS, personal_data, train
@@ -129,3 +130,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select(
         "doc_id", "n_bytes", F.coalesce(removed, F.lit(0)).alias("n_removed"), F.coalesce(F.array_size("repeated"), F.lit(0)).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return rank_documents(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
