@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("trace_records", "topic_messages", "trace_documents", "events")
+TABLES = ("trace_records", "topic_messages", "trace_documents", "trace_backlog", "events")
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -13,23 +13,36 @@ re-reading one position). So the log is also cut into chunks of trace-log
 offsets: ``lag`` runs within (key, chunk), and only a row that opens its
 chunk looks up the last row of the key's previous chunk, from a per-chunk
 aggregate. No task ever holds more than one chunk of one key.
+
+A run that continues from a stored trace table reads several logs one after the
+other (``match_commits_after``): the stored CONSUMEs and COMMITs come first, in
+order of their dates, then the logs as given.
 """
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_CONFIG, TraceConfig
-from tracemill.functions.time import latency_ms
+from tracemill.functions.time import instant_micros, latency_ms
 from tracemill.schema import ENRICHED_COLUMNS, TRACE_COLUMNS
 
 COMMIT_KEY = ["topic", "partition", "offset", "groupId"]
 _CHUNK = "_chunk"
+_LOG_ORDER = ["src_offset", "id", "src_partition"]
+# Microseconds of stored traces that form one chunk: an hour.
+_STORED_CHUNK = 3_600_000_000
 
 
 def _log_order() -> Column:
-    return F.struct(F.col("src_offset"), F.col("id"), F.col("src_partition"))
+    return F.struct(*_LOG_ORDER)
+
+
+def _log_chunk(config: TraceConfig) -> Column:
+    return F.floor(F.col("src_offset") / F.lit(config.commit_chunk_offsets))
 
 
 def _consumes_and_commits(traces: DataFrame) -> DataFrame:
@@ -43,23 +56,21 @@ def _key_matches(prefix: str) -> Column:
     return cond
 
 
-def previous_rows(traces: DataFrame, config: TraceConfig = DEFAULT_CONFIG) -> DataFrame:
-    """COMMITs with the row just before them in their key's log order.
+def previous_rows(rows: DataFrame, order: Sequence[str], chunk: Column) -> DataFrame:
+    """COMMITs with the row just before them in their key's order.
 
     Adds ``prev``: struct(type, date, correlationId) of that row, or null when
-    the COMMIT opens its key's history.
+    the COMMIT opens its key's history. ``chunk`` must not decrease along ``order``.
     """
-    rows = _consumes_and_commits(traces).withColumn(
-        _CHUNK, F.floor(F.col("src_offset") / F.lit(config.commit_chunk_offsets))
-    )
+    rows = rows.withColumn(_CHUNK, chunk)
     summary = F.struct("type", "date", "correlationId")
-    in_chunk = Window.partitionBy(*COMMIT_KEY, _CHUNK).orderBy("src_offset", "id", "src_partition")
+    in_chunk = Window.partitionBy(*COMMIT_KEY, _CHUNK).orderBy(*order)
     with_prev = rows.withColumn("prev", F.lag(summary).over(in_chunk)).withColumn(
         "_first", F.row_number().over(in_chunk) == 1
     )
 
     # Last row of every (key, chunk) and, per key, the last row of the chunk before.
-    chunk_last = rows.groupBy(*COMMIT_KEY, _CHUNK).agg(F.max_by(summary, _log_order()).alias("last"))
+    chunk_last = rows.groupBy(*COMMIT_KEY, _CHUNK).agg(F.max_by(summary, F.struct(*order)).alias("last"))
     per_key = Window.partitionBy(*COMMIT_KEY).orderBy(_CHUNK)
     carry = chunk_last.select(
         *[F.col(c).alias("c_" + c) for c in COMMIT_KEY],
@@ -74,10 +85,19 @@ def previous_rows(traces: DataFrame, config: TraceConfig = DEFAULT_CONFIG) -> Da
         .join(carry, _key_matches("c_") & (F.col(_CHUNK) == F.col("c_chunk")), "left")
         .withColumn("prev", F.col("carried"))
     )
-    cols = TRACE_COLUMNS + ["prev"]
+    cols = rows.drop(_CHUNK).columns + ["prev"]
     return settled.select(*cols).unionByName(openers.select(*cols))
 
 
+def _with_match(rows: DataFrame) -> DataFrame:
+    matched = F.coalesce(F.col("prev")["type"] == "CONSUME", F.lit(False))
+    return (
+        rows.withColumn("correlationId", F.when(matched, F.col("prev")["correlationId"]).otherwise(F.col("correlationId")))
+        .withColumn("durationMs", F.when(matched, latency_ms(F.col("prev")["date"], F.col("date"))))
+        .select(*ENRICHED_COLUMNS)
+    )
+
+
 def match_commits(traces: DataFrame, config: TraceConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every COMMIT, with the correlation id and latency of the CONSUME it used.
 
@@ -85,13 +105,31 @@ def match_commits(traces: DataFrame, config: TraceConfig = DEFAULT_CONFIG) -> Da
     the latency from the CONSUME's date to its own; an unmatched one is
     returned unchanged with a null latency.
     """
-    rows = previous_rows(traces, config)
-    matched = F.coalesce(F.col("prev")["type"] == "CONSUME", F.lit(False))
-    return (
-        rows.withColumn("correlationId", F.when(matched, F.col("prev")["correlationId"]).otherwise(F.col("correlationId")))
-        .withColumn("durationMs", F.when(matched, latency_ms(F.col("prev")["date"], F.col("date"))))
-        .select(*ENRICHED_COLUMNS)
+    return _with_match(previous_rows(_consumes_and_commits(traces), _LOG_ORDER, _log_chunk(config)))
+
+
+def match_commits_after(stored: DataFrame, logs: DataFrame, config: TraceConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The COMMITs of several logs, matched also to CONSUMEs of the stored trace table.
+
+    ``logs`` are decoded traces with ``log``, the number of each one's log (from 1).
+    Stored CONSUMEs and COMMITs come before them, by date, CONSUMEs first, then
+    id; stored rows whose id a log holds, or whose date is no instant, don't count.
+    """
+    fresh = _consumes_and_commits(logs).select(*TRACE_COLUMNS, "log", F.lit(0).alias("rank"), _log_chunk(config).alias("part"))
+    us = instant_micros("date")
+    old = (
+        _consumes_and_commits(stored)
+        .join(logs.select("id").distinct(), "id", "left_anti")
+        .withColumn("src_offset", us)
+        .where("src_offset is not null")
+        .withColumns({
+            "ts": F.timestamp_micros("src_offset"), "src_partition": F.lit(0), "log": F.lit(0),
+            "rank": (F.col("type") == "COMMIT").cast("int"), "part": F.floor(F.col("src_offset") / F.lit(_STORED_CHUNK)),
+        })
     )
+    rows = old.select(*fresh.columns).unionByName(fresh)
+    order = ["log", "src_offset", "rank", "id", "src_partition"]
+    return _with_match(previous_rows(rows, order, F.struct("log", "part")).where("log > 0"))
 
 
 def pending_consumes(traces: DataFrame) -> DataFrame:

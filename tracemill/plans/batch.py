@@ -16,14 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_CONFIG, TraceConfig
 from tracemill.operators import commits, current, enrich
-from tracemill.plans.enrichment import TraceEnrichment
+from tracemill.plans.enrichment import ContinuedEnrichment, TraceEnrichment
 from tracemill.schema import DOCUMENT_COLUMNS, ENRICHED_COLUMNS
 from tracemill.sources import sinks
 
@@ -61,18 +61,41 @@ def run_batch(
     ``stored`` seeds the current table the first time; once ``out_dir`` holds
     a version, the newest version is the stored table.
     """
-    spark = records.sparkSession
     out = BatchOutputs(out_dir.rstrip("/"))
     run = TraceEnrichment(records, messages, config, staging=f"{out.root}/_staging")
+    previous = sinks.read_current_table(records.sparkSession, out.current)
+    return _write_outputs(run, previous if previous is not None else stored, out)
 
+
+def resume_batch(
+    logs: Sequence[DataFrame],
+    messages: DataFrame,
+    stored: DataFrame,
+    out_dir: str,
+    config: TraceConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Runs the batch job over new logs, continuing from the stored current table; returns that table afterwards.
+
+    ``logs`` are the unread rest of an earlier log and the new one, in order. Their
+    traces may belong to messages of earlier runs, whose other traces stand only in
+    the stored table (see ``ContinuedEnrichment``). ``stored`` is that table the
+    first time; afterwards it is the newest version in ``out_dir``.
+    """
+    out = BatchOutputs(out_dir.rstrip("/"))
+    previous = sinks.read_current_table(messages.sparkSession, out.current)
+    base = previous if previous is not None else stored
+    return _write_outputs(ContinuedEnrichment(logs, messages, base, config, staging=f"{out.root}/_staging"), base, out)
+
+
+def _write_outputs(run: TraceEnrichment, base: Optional[DataFrame], out: BatchOutputs) -> DataFrame:
+    """Writes all outputs of a run; returns the current table, into which its rows are upserted."""
+    spark = run.messages.sparkSession
     sinks.append_quarantine(run.rejected, out.quarantine)
     # The enriched rows feed both the published log and the current table.
     enriched = run._stage(run.enriched, "enriched")
-    sinks.append_enriched_log(enriched, out.enriched, config.output_topic)
+    sinks.append_enriched_log(enriched, out.enriched, run.config.output_topic)
     sinks.append_archive(run.traces, out.archive)
 
-    previous = sinks.read_current_table(spark, out.current)
-    base = previous if previous is not None else stored
     fresh = current.current_traces(enriched)
     merged = fresh.select(*DOCUMENT_COLUMNS)
     if base is not None:

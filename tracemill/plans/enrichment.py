@@ -19,13 +19,16 @@ re-reads them instead of re-decoding the raw log. Without a staging folder
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_CONFIG, TraceConfig
+from tracemill.functions.time import instant_of
 from tracemill.operators import commits, current, enrich
+from tracemill.schema import ENRICHED_COLUMNS, TRACE_COLUMNS
 from tracemill.sources import messages as message_source
 from tracemill.sources import traces as trace_source
 
@@ -96,3 +99,52 @@ class TraceEnrichment:
     @cached_property
     def current(self) -> DataFrame:
         return current.current_traces(self.enriched)
+
+
+class ContinuedEnrichment(TraceEnrichment):
+    """The enrichment of new trace logs that continues from a stored trace table.
+
+    The logs are decoded each by itself and count one after the other. Traces of
+    earlier runs stand in the stored table only, so its SENDs are located SENDs
+    here as well, and its CONSUMEs and COMMITs come first in commit matching.
+    Stored rows are partners only: they are not enriched again. A stored row whose
+    trace is in the logs too (as after an earlier run over them) is left out, so
+    that a repeated run gives the same result.
+    """
+
+    def __init__(
+        self,
+        logs: Sequence[DataFrame],
+        messages: DataFrame,
+        stored: DataFrame,
+        config: TraceConfig = DEFAULT_CONFIG,
+        staging: Optional[str] = None,
+    ):
+        super().__init__(reduce(DataFrame.unionByName, logs), messages, config, staging)
+        self.logs = logs
+        self.stored = stored
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        each = [trace_source.classify_records(log).withColumn("log", F.lit(k)) for k, log in enumerate(self.logs, 1)]
+        return self._stage(reduce(DataFrame.unionByName, each), "classified", ["type"])
+
+    @cached_property
+    def partners(self) -> DataFrame:
+        """Located SENDs of the logs and of the stored table; a stored one's date is its time."""
+        sends = enrich.of_type(self.stored, "SEND").join(self.located.select("id").distinct(), "id", "left_anti")
+        sends = sends.withColumns({"ts": instant_of("date"), "src_partition": F.lit(None).cast("int"), "src_offset": F.lit(None).cast("long")})
+        return self.located.unionByName(sends.where("ts is not null").select(*ENRICHED_COLUMNS))
+
+    @cached_property
+    def acked(self) -> DataFrame:
+        return enrich.enrich_ack(self.traces, self.partners, self.config)
+
+    @cached_property
+    def consumed(self) -> DataFrame:
+        return enrich.enrich_consume(self.traces, self.partners, self.config)
+
+    @cached_property
+    def committed(self) -> DataFrame:
+        logs = self.classified.where("reason is null").select(*TRACE_COLUMNS, "log")
+        return commits.match_commits_after(self.stored, logs, self.config)

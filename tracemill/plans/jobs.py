@@ -4,8 +4,10 @@ Each function takes a session and the folder holding ``trace_records``,
 ``topic_messages`` and ``trace_documents`` (Parquet, broker record layout for
 the two logs) and returns the job's result as a DataFrame. Jobs that write
 tables put them under the session's shared work folder
-(``spark.checkpoint.dir``), in a subfolder named after the job and the input
-folder, so reruns over the same input find their earlier output.
+(``spark.checkpoint.dir``), in a subfolder named after the job and its input, so
+reruns over the same input find their earlier output and changed input starts
+anew. Regular runs over a growing log name their own output folder (``out_dir``)
+and continue from what it holds.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from datetime import date, timedelta
+from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +48,10 @@ def enrichment(
 
 
 def output_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Work subfolder of a job for one input folder."""
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/{job}-{tag}"
+    """Work subfolder of a job for the tables that a folder holds now."""
+    tables = (record_source.table_path(tables_dir, name) for name in record_source.TABLES)
+    state = "\n".join(f"{path} {sinks.path_state(spark, path)}" for path in tables)
+    return f"{work_root(spark)}/{job}-{hashlib.sha1(state.encode('utf-8')).hexdigest()[:12]}"
 
 
 # Decoding and extraction
@@ -58,10 +62,10 @@ def decode_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment(spark, tables_dir, stage=False).traces
 
 
-def quarantine_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_traces(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
     """Rejected trace records, with the reason; written apart from valid ones."""
     run = enrichment(spark, tables_dir, stage=False)
-    path = output_dir(spark, tables_dir, "quarantine")
+    path = out_dir or output_dir(spark, tables_dir, "quarantine")
     sinks.append_quarantine(run.rejected, path)
     return sinks.read_table(spark, path, run.rejected.withColumn("day", F.lit(None).cast("date")).schema).select(*run.rejected.columns)
 
@@ -120,37 +124,47 @@ def unmatched_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Whole runs and table maintenance
 
 
-def trace_aggregation_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trace_aggregation_batch(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
     """The whole batch run; returns the stored current table after it."""
     run = enrichment(spark, tables_dir)
     stored = record_source.read_stored_traces(spark, tables_dir)
-    out = output_dir(spark, tables_dir, "batch")
+    out = out_dir or output_dir(spark, tables_dir, "batch")
     return batch.run_batch(run.records, run.messages, stored, out, run.config)
 
 
-def merge_current_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trace_aggregation_resume(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
+    """The next scheduled run: the unread rest of the last log and the new log, enriched against the stored current table too.
+
+    Returns the stored table after it.
+    """
+    logs = [record_source.read_unread_log(spark, tables_dir), record_source.read_trace_log(spark, tables_dir)]
+    messages, stored = record_source.read_message_log(spark, tables_dir), record_source.read_stored_traces(spark, tables_dir)
+    return batch.resume_batch(logs, messages, stored, out_dir or output_dir(spark, tables_dir, "resume"))
+
+
+def merge_current_traces(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
     """Upserts this log's current traces into the stored current table, as its next version; returns it."""
     from tracemill.operators.current import merge_current_traces as merge
 
     run = enrichment(spark, tables_dir)
-    path = output_dir(spark, tables_dir, "stored-current")
+    path = out_dir or output_dir(spark, tables_dir, "stored-current")
     stored = sinks.read_current_table(spark, path)
     sinks.write_current_table(merge(stored if stored is not None else record_source.read_stored_traces(spark, tables_dir), run.current), path)
     return sinks.read_current_table(spark, path)
 
 
-def archive_raw_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_raw_traces(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
     """Appends accepted raw traces to the day-partitioned archive; returns it."""
     run = enrichment(spark, tables_dir)
-    path = output_dir(spark, tables_dir, "archive")
+    path = out_dir or output_dir(spark, tables_dir, "archive")
     sinks.append_archive(run.traces, path)
     return sinks.read_archive(spark, path)
 
 
-def publish_enriched_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_enriched_traces(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None) -> DataFrame:
     """Writes the enriched stream as JSON key/value records; returns them."""
     run = enrichment(spark, tables_dir)
-    path = output_dir(spark, tables_dir, "enriched")
+    path = out_dir or output_dir(spark, tables_dir, "enriched")
     sinks.append_enriched_log(run.enriched, path, run.config.output_topic)
     return sinks.read_enriched_log(spark, path)
 
@@ -322,10 +336,11 @@ def consumption_by_group_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.consumption_by_group_hour(enrichment(spark, tables_dir).traces)
 
 
-
 def trace_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts and latencies per type and topic for the trace dashboard."""
     return reports.trace_dashboard(enrichment(spark, tables_dir).current)
+
+
 def missing_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located SENDs whose message got no enriched ACK."""
     run = enrichment(spark, tables_dir)

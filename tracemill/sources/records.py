@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tracemill.schema import DOCUMENT_SCHEMA, RECORD_SCHEMA
 
 TRACE_LOG = "trace_records"
+UNREAD_LOG = "trace_backlog"
 MESSAGE_LOG = "topic_messages"
 STORED_TRACES = "trace_documents"
+TABLES = (TRACE_LOG, UNREAD_LOG, MESSAGE_LOG, STORED_TRACES)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -37,6 +39,11 @@ def read_trace_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, table_path(tables_dir, TRACE_LOG))
 
 
+def read_unread_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trace records that an earlier run had not read when it stopped."""
+    return read_records(spark, table_path(tables_dir, UNREAD_LOG))
+
+
 def read_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_records(spark, table_path(tables_dir, MESSAGE_LOG))
 

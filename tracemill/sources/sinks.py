@@ -123,6 +123,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_state(spark: SparkSession, path: str) -> str:
+    """Size and last change of a file or folder; empty if there is none."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return ""
+    return f"{fs.getContentSummary(hpath).getLength()} {fs.getFileStatus(hpath).getModificationTime()}"
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

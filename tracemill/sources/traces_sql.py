@@ -49,11 +49,14 @@ _KEY_INT_OK = (
     "OR (json_type(ktxt, '$.{f}') IN ('BIGINT', 'UBIGINT') AND try_cast(json_extract_string(ktxt, '$.{f}') AS {t}) IS NOT NULL))"
 )
 
-CLASSIFIED_CTE = f"""
+
+def classified_cte(logs: str = "SELECT *, 1 AS log FROM trace_records") -> str:
+    """SQL text: the records of some logs, each log by itself, decoded or with a reason; ``logs`` numbers them."""
+    return f"""
 raw_records AS (
-  SELECT "partition" AS src_partition, "offset" AS src_offset, "timestamp" AS ts, key, value,
+  SELECT log, "partition" AS src_partition, "offset" AS src_offset, "timestamp" AS ts, key, value,
          try(decode(value)) AS txt, try(decode(key)) AS ktxt
-  FROM (SELECT DISTINCT ON ("partition", "offset") * FROM trace_records)
+  FROM (SELECT DISTINCT ON (log, "partition", "offset") * FROM ({logs}))
 ),
 checked AS (
   SELECT *,
@@ -69,7 +72,7 @@ checked AS (
   FROM raw_records
 ),
 classified AS (
-  SELECT src_partition, src_offset, ts, reason,
+  SELECT log, src_partition, src_offset, ts, reason,
     CASE WHEN reason IS NOT NULL THEN {utf8_repair_sql('value')} END AS raw,
     CASE WHEN reason IS NULL THEN coalesce(json_extract_string(txt, '$.id'), CAST(src_partition AS VARCHAR) || ':' || CAST(src_offset AS VARCHAR)) END AS id,
     CASE WHEN reason IS NULL THEN json_extract_string(txt, '$.type') END AS type,
@@ -87,6 +90,9 @@ decoded AS (
   FROM classified WHERE reason IS NULL
 )"""
 
+
+CLASSIFIED_CTE = classified_cte()
+
 DECODED_TRACES_SQL = f"WITH {CLASSIFIED_CTE}\nSELECT * FROM decoded"
 
 QUARANTINED_RECORDS_SQL = f"""WITH {CLASSIFIED_CTE}
