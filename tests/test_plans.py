@@ -1,10 +1,12 @@
 """Physical plans of the batch jobs keep the shape they are written for."""
 
 import inspect
+from datetime import date
 
 import pytest
 
-from tracemill.plans import jobs
+from tracemill.plans import batch, jobs
+from tracemill.sources.records import read_message_log, read_trace_log
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
 
@@ -33,8 +35,10 @@ def test_branches_read_only_their_trace_type(spark, data_dir):
 
 
 def test_day_range_reaches_the_scan(spark, data_dir):
-    plan = _plan(jobs.reenrich_date_range(spark, f"{data_dir}/sf0.001"))
-    assert "GreaterThanOrEqual(ts,2026-03-04 00:00:00.0), LessThan(ts,2026-03-06 00:00:00.0)" in plan
+    tables = f"{data_dir}/sf0.001"
+    plan = _plan(batch.reenrich_days(read_trace_log(spark, tables), read_message_log(spark, tables), date(2026, 3, 4), date(2026, 3, 5)))
+    # The first day less the windows of both joins.
+    assert "GreaterThanOrEqual(timestamp,2026-03-02 23:55:00.0), LessThan(timestamp," in plan
 
 
 def test_raw_scan_reads_only_needed_columns(spark, data_dir):

@@ -53,6 +53,11 @@ PAIRS = [
     (jobs.search_by_fields, R.COMMITS_OF_DWH_LOADER_SQL),
     (jobs.trace_dashboard, R.TRACE_DASHBOARD_SQL),
     (jobs.missing_acks, R.MISSING_ACKS_SQL),
+    (jobs.commit_coverage, R.COMMIT_COVERAGE_SQL),
+    (jobs.consumer_backlog_by_hour, R.CONSUMER_BACKLOG_BY_HOUR_SQL),
+    (jobs.message_timelines, R.MESSAGE_TIMELINES_SQL),
+    (jobs.service_dependencies, R.SERVICE_DEPENDENCIES_SQL),
+    (jobs.latency_change, R.LATENCY_CHANGE_SQL),
 ]
 
 

@@ -3,12 +3,13 @@
 import glob
 import os
 import shutil
+from datetime import timedelta
 
 from tests.builders import at, iso, message, record
 from tracemill.operators.current import current_traces
 from tracemill.schema import ENRICHED_COLUMNS, RECORD_SCHEMA
 from tracemill.streaming import jobs as sj
-from tracemill.streaming.sources import read_record_stream
+from tracemill.streaming.sources import heartbeat_stream, read_record_stream, send_heartbeat
 
 
 def _release(spark, rows, folder, scratch, n):
@@ -67,3 +68,57 @@ def test_replayed_delivery_is_dropped(spark, scratch):
     sj.run_commits(read_record_stream(spark, traces_dir, 1), out, cp)
     got = [(r.id, r.durationMs) for r in spark.read.parquet(out).collect()]
     assert got == [("k1", 5)]
+
+
+def test_consumes_expire_and_leave_the_state(spark, scratch):
+    traces_dir, out, cp, beats = (f"{scratch}/{name}" for name in ("traces", "rows", "cp", "beats"))
+    minute, key = 60_000, lambda offset: dict(topic="t", partition=1, offset=offset, groupId="g")
+
+    def run():
+        stream = read_record_stream(spark, traces_dir, 1)
+        sj.run_expired_consumes(stream, out, cp, timedelta(minutes=10), heartbeats=heartbeat_stream(spark, beats))
+        return sorted((r.id, (r.expired_at - r.ts).seconds) for r in spark.read.parquet(out).collect())
+
+    _release(spark, [
+        _trace("kept", "CONSUME", 0, 0, **key(1)), _trace("kept-k", "COMMIT", 10 * minute, 1, **key(1)),
+        _trace("late", "CONSUME", 0, 2, **key(2)), _trace("lone", "CONSUME", 0, 3, **key(3)),
+    ], traces_dir, scratch, 0)
+    # A COMMIT just past the timeout finds nothing; a repeated delivery changes nothing.
+    _release(spark, [_trace("late", "CONSUME", 0, 2, **key(2)), _trace("late-k", "COMMIT", 10 * minute + 1, 4, **key(2)), _trace("s", "SEND", 12 * minute, 5, topic="t")], traces_dir, scratch, 1)
+    assert run() == [("late", 600)]
+    _release(spark, [_trace("new", "CONSUME", 25 * minute, 6, **key(4))], traces_dir, scratch, 2)
+    assert run() == [("late", 600), ("lone", 600)]
+    state = lambda: [r.value["groupState"]["waiting"] for r in spark.read.format("statestore").load(cp).collect()]
+    assert [waiting["id"] for waiting in state() if waiting] == ["new"]
+    send_heartbeat(spark, beats)
+    assert run() == [("late", 600), ("lone", 600), ("new", 600)]
+    assert state() == []
+
+
+def test_final_consumes_wait_for_their_send(spark, scratch):
+    traces_dir, messages_dir, out, cp = (f"{scratch}/{name}" for name in ("traces", "messages", "rows", "cp"))
+    day, place = 86_400_000, lambda offset: dict(topic="t", partition=0, offset=offset)
+    run = lambda: sj.run_final_consumes(read_record_stream(spark, traces_dir), read_record_stream(spark, messages_dir), out, cp)
+    rows = lambda: sorted(((r.id, r.durationMs) for r in spark.read.parquet(out).collect()), key=str)
+    _release(spark, [message("t", 0, 5, at(0), [("correlationId", b"x")])], messages_dir, scratch, 0)
+    _release(spark, [_trace("c5", "CONSUME", 1000, 0, groupId="g", **place(5)), _trace("c6", "CONSUME", 1000, 1, groupId="g", **place(6))], traces_dir, scratch, 0)
+    run()
+    assert rows() == []
+    _release(spark, [_trace("s", "SEND", -10, 2, topic="t", correlationId="x")], traces_dir, scratch, 1)
+    run()
+    assert rows() == [("c5", 1010)]
+    _release(spark, [message("t", 0, 9, at(5 * day))], messages_dir, scratch, 1)
+    _release(spark, [_trace("c9", "CONSUME", 5 * day, 3, groupId="g", **place(9))], traces_dir, scratch, 2)
+    run()
+    assert rows() == [("c5", 1010), ("c6", None)]
+
+
+def test_a_shared_correlation_id_is_spread_by_time(spark, scratch):
+    """Pairs across the edges of time buckets are found once each."""
+    traces_dir, messages_dir, out = (f"{scratch}/{name}" for name in ("traces", "messages", "rows"))
+    minute = 60_000
+    _release(spark, [message("t", 0, n, at(n * 3 * minute), [("correlationId", b"same")]) for n in range(12)], messages_dir, scratch, 0)
+    _release(spark, [_trace(f"s{n}", "SEND", n * 3 * minute, n, topic="t", correlationId="same") for n in range(12)], traces_dir, scratch, 0)
+    sj.run_send_ack(read_record_stream(spark, traces_dir), read_record_stream(spark, messages_dir), out, f"{scratch}/cp")
+    got = sorted((int(r.id[1:]), r.offset) for r in spark.read.parquet(out).collect())
+    assert got == [(a, b) for a in range(12) for b in range(12) if abs(a - b) <= 1]

@@ -120,3 +120,10 @@ UNION ALL SELECT 'stored', count(*) FROM (SELECT id FROM trace_documents UNION S
 REENRICHED_DAYS_SQL = f"""WITH {ENRICHMENT_CTE}
 SELECT {COLUMNS} FROM enriched
 WHERE ts >= TIMESTAMPTZ '2026-03-04 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-06 00:00:00+00'"""
+
+EXPIRED_CONSUMES_SQL = f"""WITH {CLASSIFIED_CTE},
+waiting AS (
+  SELECT *, lead(ts) OVER (PARTITION BY topic, "partition", "offset", groupId ORDER BY src_offset, id, src_partition) AS next_ts
+  FROM decoded WHERE type IN ('CONSUME', 'COMMIT'))
+SELECT id, date, topic, "partition", "offset", correlationId, clientId, groupId, ts, src_partition, src_offset, ts + INTERVAL 1 DAY AS expired_at
+FROM waiting WHERE type = 'CONSUME' AND coalesce(next_ts, (SELECT max(ts) FROM decoded)) > ts + INTERVAL 1 DAY"""

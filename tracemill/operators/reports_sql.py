@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the reports and lookups, used to test the jobs."""
 
 from tracemill.operators.enrich_sql import ENRICHMENT_CTE
-from tracemill.sources.traces_sql import instant_us_sql
+from tracemill.sources.traces_sql import CLASSIFIED_CTE, instant_us_sql, latency_sql
 
 _HOUR_OF_DATE = f"make_timestamp((({instant_us_sql('date')}) // 3600000000) * 3600000000) AT TIME ZONE 'UTC'"
 _DATE_TS = f"make_timestamp({instant_us_sql('date')}) AT TIME ZONE 'UTC'"
@@ -146,3 +146,49 @@ SELECT id, date, topic, "partition", "offset", correlationId, clientId, ts, src_
   EXISTS (SELECT 1 FROM decoded a WHERE a.type = 'ACK' AND a.topic = l.topic AND a."partition" = l."partition" AND a."offset" = l."offset") AS late_ack
 FROM located l
 WHERE NOT EXISTS (SELECT 1 FROM acked k WHERE k.topic = l.topic AND k."partition" = l."partition" AND k."offset" = l."offset")"""
+
+COMMIT_COVERAGE_SQL = f"""WITH {CLASSIFIED_CTE},
+timed AS (SELECT *, {instant_us_sql('date')} AS us FROM decoded)
+SELECT c.id, c.date, c.topic, c."partition", c."offset", c.clientId, c.groupId, c.src_partition, c.src_offset,
+  k.id AS commit_id, k."offset" AS commit_offset, {latency_sql('c.date', 'k.date')} AS exposed_ms
+FROM (SELECT * FROM timed WHERE type = 'CONSUME') c LEFT JOIN (SELECT * FROM timed WHERE type = 'COMMIT') k
+  ON c.topic = k.topic AND c."partition" = k."partition" AND c.groupId = k.groupId AND k."offset" >= c."offset" AND k.us >= c.us
+QUALIFY row_number() OVER (PARTITION BY c.src_partition, c.src_offset ORDER BY k.us, k."offset", k.src_partition, k.src_offset) = 1"""
+
+CONSUMER_BACKLOG_BY_HOUR_SQL = f"""WITH {CLASSIFIED_CTE},
+pos AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" AS ts FROM topic_messages),
+consumes AS (SELECT groupId, topic, "partition", "offset", make_timestamptz(min({instant_us_sql('date')})) AS read_at
+             FROM decoded WHERE type = 'CONSUME' AND groupId IS NOT NULL GROUP BY ALL),
+done AS (SELECT groupId, topic, time_bucket(INTERVAL 1 HOUR, greatest(read_at, ts)) AS hour FROM consumes JOIN pos USING (topic, "partition", "offset")),
+changes AS (
+  SELECT groupId, topic, hour, 0 AS w, 1 AS c FROM done
+  UNION ALL SELECT groupId, topic, time_bucket(INTERVAL 1 HOUR, ts), 1, 0 FROM pos JOIN (SELECT DISTINCT groupId, topic FROM done) USING (topic))
+SELECT groupId, topic, hour, sum(w) AS written, sum(c) AS consumed, sum(sum(w) - sum(c)) OVER (PARTITION BY groupId, topic ORDER BY hour) AS backlog
+FROM changes GROUP BY groupId, topic, hour"""
+
+MESSAGE_TIMELINES_SQL = f"""WITH timed AS (SELECT *, {instant_us_sql('date')} AS us FROM trace_documents),
+places AS (SELECT DISTINCT correlationId, topic, "partition", "offset" FROM timed WHERE type = 'SEND' AND correlationId IS NOT NULL),
+members AS (
+  SELECT correlationId AS cid, * FROM timed WHERE correlationId IS NOT NULL
+  UNION ALL SELECT p.correlationId, t.* FROM timed t JOIN places p USING (topic, "partition", "offset") WHERE t.correlationId IS NULL),
+sent AS (SELECT *, min(CASE WHEN type = 'SEND' THEN us END) OVER (PARTITION BY cid) AS first_us FROM members)
+SELECT cid AS correlationId, CAST(row_number() OVER (PARTITION BY cid ORDER BY us NULLS LAST, id) AS INTEGER) AS seq,
+  id, type, date, topic, "partition", "offset", clientId, groupId, durationMs, (us - first_us) // 1000 AS since_send_ms
+FROM sent"""
+
+SERVICE_DEPENDENCIES_SQL = f"""WITH {ENRICHMENT_CTE},
+sends AS (SELECT DISTINCT clientId AS producer, topic, "partition", "offset" FROM current WHERE type = 'SEND')
+SELECT s.producer, c.topic, c.groupId, count(*) AS consumes, count(DISTINCT (c."partition", c."offset")) AS messages,
+  avg(c.durationMs) AS avg_ms, min({_DATE_TS}) AS first_date, max({_DATE_TS}) AS last_date
+FROM current c JOIN sends s USING (topic, "partition", "offset") WHERE c.type = 'CONSUME' GROUP BY ALL"""
+
+_EXACT = "quantile_disc(durationMs, {q}) FILTER (WHERE side = '{side}')"
+LATENCY_CHANGE_SQL = f"""WITH {ENRICHMENT_CTE},
+both_sides AS (
+  SELECT 'before' AS side, topic, groupId, durationMs, type FROM trace_documents WHERE id NOT IN (SELECT id FROM current)
+  UNION ALL SELECT 'after', topic, groupId, durationMs, type FROM current)
+SELECT *, after_p50_ms - before_p50_ms AS p50_change_ms, after_p95_ms - before_p95_ms AS p95_change_ms FROM (
+  SELECT topic, groupId, count(*) FILTER (WHERE side = 'before') AS before_consumes, count(*) FILTER (WHERE side = 'after') AS after_consumes,
+    {_EXACT.format(q=0.5, side='before')} AS before_p50_ms, {_EXACT.format(q=0.5, side='after')} AS after_p50_ms,
+    {_EXACT.format(q=0.95, side='before')} AS before_p95_ms, {_EXACT.format(q=0.95, side='after')} AS after_p95_ms
+  FROM both_sides WHERE type = 'CONSUME' AND durationMs IS NOT NULL GROUP BY ALL)"""

@@ -16,12 +16,23 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BUCKET = "_time_bucket"
 
 
+def time_bucket(time: str, window_us: int) -> Column:
+    """The bucket of twice the window that holds a time."""
+    return F.floor(F.unix_micros(F.col(time)) / (2 * window_us + 1))
+
+
+def time_buckets_around(time: str, window_us: int) -> Column:
+    """The one or two buckets that hold every time within the window."""
+    us = F.unix_micros(F.col(time))
+    return F.sequence(*(F.floor((us + side * window_us) / (2 * window_us + 1)) for side in (-1, 1)))
+
+
 def window_join(
     left: DataFrame,
     right: DataFrame,
@@ -41,15 +52,9 @@ def window_join(
         raise ValueError(f"unsupported join type: {how}")
     if window_us < 0:
         raise ValueError("window must not be negative")
-    width = 2 * window_us + 1
-    l_us = F.unix_micros(F.col(left_time))
-    r_us = F.unix_micros(F.col(right_time))
     lb, rb = _BUCKET + "_l", _BUCKET + "_r"
-    lhs = left.withColumn(lb, F.floor(l_us / width))
-    rhs = right.withColumn(
-        rb,
-        F.explode(F.sequence(F.floor((r_us - window_us) / width), F.floor((r_us + window_us) / width))),
-    )
+    lhs = left.withColumn(lb, time_bucket(left_time, window_us))
+    rhs = right.withColumn(rb, F.explode(time_buckets_around(right_time, window_us)))
     cond = [F.col(a) == F.col(b) for a, b in on]
     cond.append(F.col(lb) == F.col(rb))
     cond.append(F.abs(F.unix_micros(F.col(left_time)) - F.unix_micros(F.col(right_time))) <= window_us)

@@ -15,16 +15,16 @@ from __future__ import annotations
 import hashlib
 import uuid
 from datetime import date, timedelta
-from typing import Optional
+from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.config import DEFAULT_CONFIG, TraceConfig
-from tracemill.operators import commits, reports, search
+from tracemill.operators import commits, consumers, reports, search, services, timelines
 from tracemill.plans import batch
 from tracemill.plans.enrichment import TraceEnrichment
-from tracemill.schema import ENRICHED_COLUMNS
+from tracemill.schema import ENRICHED_SCHEMA
 from tracemill.session import work_root
 from tracemill.sources import records as record_source
 from tracemill.sources import sinks
@@ -105,10 +105,17 @@ def enrich_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per trace id, written as the searchable trace table."""
-    run = enrichment(spark, tables_dir)
     path = output_dir(spark, tables_dir, "current-traces")
-    run.current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+    enrichment(spark, tables_dir).current.write.mode("overwrite").parquet(path)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+
+
+def _stored_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The searchable trace table of this input, written first if there is none yet."""
+    path = output_dir(spark, tables_dir, "current-traces")
+    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
+        return current_traces(spark, tables_dir)
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
 
 
 def pending_consumes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,11 +206,11 @@ def count_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Lookups
 
 
-def _search_source(run: TraceEnrichment, source: str) -> DataFrame:
+def _search_source(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
     if source == "current":
-        return run.current
+        return _stored_current(spark, tables_dir)
     if source == "raw":
-        return run.traces
+        return enrichment(spark, tables_dir, stage=False).traces
     raise ValueError(f"unknown source {source!r}")
 
 
@@ -211,7 +218,7 @@ def search_by_field(
     spark: SparkSession, tables_dir: str, source: str = "current", field: str = "correlationId", value: str = "undefined"
 ) -> DataFrame:
     """Traces whose field equals a value, oldest first."""
-    return search.search_by_field(_search_source(enrichment(spark, tables_dir), source), field, value)
+    return search.search_by_field(_search_source(spark, tables_dir, source), field, value)
 
 
 def search_by_fields(
@@ -221,7 +228,7 @@ def search_by_fields(
     criteria: tuple = (("type", "COMMIT"), ("groupId", "dwh-loader")),
 ) -> DataFrame:
     """Traces matching two field values at once, oldest first."""
-    return search.search_by_fields(_search_source(enrichment(spark, tables_dir), source), list(criteria))
+    return search.search_by_fields(_search_source(spark, tables_dir, source), list(criteria))
 
 
 # Reports
@@ -345,3 +352,29 @@ def missing_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located SENDs whose message got no enriched ACK."""
     run = enrichment(spark, tables_dir)
     return reports.missing_acks(run.traces, run.located, run.acked)
+
+
+def commit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each CONSUME with the COMMIT that first covered it."""
+    return consumers.commit_coverage(enrichment(spark, tables_dir).traces)
+
+
+def consumer_backlog_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages written, consumed and still waiting, per consumer group, topic and hour."""
+    run = enrichment(spark, tables_dir, stage=False)
+    return consumers.consumer_backlog_by_hour(run.traces, run.messages)
+
+
+def message_timelines(spark: SparkSession, tables_dir: str, correlation_ids: Optional[Sequence[str]] = None) -> DataFrame:
+    """The stored timelines of messages, of all correlation ids or of those given."""
+    return timelines.message_timelines(record_source.read_stored_traces(spark, tables_dir), correlation_ids)
+
+
+def service_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which producers feed which consumer groups through which topics."""
+    return services.service_dependencies(_stored_current(spark, tables_dir))
+
+
+def latency_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End-to-end latency of earlier runs next to that of this log, per topic and group."""
+    return services.latency_change(record_source.read_stored_traces(spark, tables_dir), _stored_current(spark, tables_dir))

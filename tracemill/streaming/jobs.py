@@ -14,9 +14,10 @@ enriched log is written by batch number and the current table is merged by id.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timedelta, timezone
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,9 +25,10 @@ from tracemill.config import DEFAULT_CONFIG, TraceConfig
 from tracemill.operators import current, reports
 from tracemill.schema import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 from tracemill.sources import sinks
+from tracemill.sources.records import read_trace_log
 from tracemill.sources.traces import accepted, classify_records, rejected
 from tracemill.streaming import commits, joins
-from tracemill.streaming.sources import LATENESS, correlation_stream, every_trace, trace_stream
+from tracemill.streaming.sources import LATENESS, correlation_stream, every_trace, heartbeat_stream, send_heartbeat, trace_stream
 
 #: Micro-batches between two compacted versions of the current table.
 COMPACT_EVERY = 20
@@ -75,7 +77,7 @@ def run_send_ack(records: DataFrame, messages: DataFrame, out_path: str, checkpo
     traces = trace_stream(records)
     located = joins.located_stream(traces, correlation_stream(messages, config), config)
     rows = joins.located_rows(located).unionByName(joins.acked_stream(traces, located, config))
-    _file_sink(rows, out_path, checkpoint, trigger)
+    _file_sink(rows.select(*ENRICHED_COLUMNS), out_path, checkpoint, trigger)
 
 
 def run_consume(records: DataFrame, messages: DataFrame, out_path: str, checkpoint: str,
@@ -83,7 +85,20 @@ def run_consume(records: DataFrame, messages: DataFrame, out_path: str, checkpoi
     """CONSUMEs, provisional and enriched, appended to ``out_path``."""
     traces = every_trace(records)
     located = joins.located_stream(traces, correlation_stream(messages, config), config)
-    _file_sink(joins.consumed_stream(traces, located, config), out_path, checkpoint, trigger)
+    _file_sink(joins.consumed_stream(traces, located, config).select(*ENRICHED_COLUMNS), out_path, checkpoint, trigger)
+
+
+def run_final_consumes(records: DataFrame, messages: DataFrame, out_path: str, checkpoint: str,
+                       config: TraceConfig = DEFAULT_CONFIG, trigger: Optional[dict] = None) -> None:
+    """CONSUMEs with their latency, appended to ``out_path`` only once they are final.
+
+    A CONSUME without a SEND is held in the join state until none can come, which
+    the event time of both logs decides; see heartbeat_stream() for logs that fall
+    silent. Records more than a day behind their log are left out.
+    """
+    traces = trace_stream(records)
+    located = joins.located_stream(traces, correlation_stream(messages, config), config)
+    _file_sink(joins.final_consumes(traces, located, config), out_path, checkpoint, trigger)
 
 
 def run_commits(records: DataFrame, out_path: str, checkpoint: str, trigger: Optional[dict] = None) -> None:
@@ -91,6 +106,15 @@ def run_commits(records: DataFrame, out_path: str, checkpoint: str, trigger: Opt
     _file_sink(commits.match_commits_stream(every_trace(records)), out_path, checkpoint, trigger)
 
 
+def run_expired_consumes(records: DataFrame, out_path: str, checkpoint: str, timeout: timedelta = timedelta(days=1),
+                         trigger: Optional[dict] = None, heartbeats: Optional[DataFrame] = None) -> None:
+    """CONSUMEs that waited too long for a COMMIT, appended to ``out_path`` as they leave the state."""
+    traces = accepted(classify_records(records, dedupe=False))
+    if heartbeats is not None:
+        traces = traces.unionByName(heartbeats.select(F.col("timestamp").alias("ts")), allowMissingColumns=True)
+    _file_sink(commits.expired_consumes(traces, timeout), out_path, checkpoint, trigger)
+
+
 def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current table of the continuous job: one row per trace id.
 
@@ -111,6 +135,62 @@ def _table_stream(spark: SparkSession, path: str, schema, time_col: str, latenes
     return spark.readStream.schema(schema).parquet(path).withWatermark(time_col, lateness)
 
 
+def _enrich_in_stages(records: DataFrame, messages: DataFrame, out_dir: str, checkpoint: str, config: TraceConfig) -> tuple[list, DataFrame]:
+    """The queries that decode both logs and locate SENDs, each into a table, and the enriched rows as a stream over these.
+
+    So decoding and the send join are done and kept once instead of once per branch.
+    """
+    spark = records.sparkSession
+    paths = {name: f"{out_dir}/{name}" for name in ("decoded", "correlations", "located")}
+    for path in paths.values():
+        sinks.make_folder(spark, path)
+
+    def into(df: DataFrame, name: str):
+        return df.writeStream.format("parquet").option("path", paths[name]).option("checkpointLocation", f"{checkpoint}/{name}")
+
+    decoded, correlations = every_trace(records), correlation_stream(messages, config)
+    traces = _table_stream(spark, paths["decoded"], decoded.schema, "ts")
+    located = joins.located_stream(traces, _table_stream(spark, paths["correlations"], correlations.schema, "ts"), config)
+    queries = [into(decoded, "decoded"), into(correlations, "correlations"), into(located, "located")]
+
+    traces = _table_stream(spark, paths["decoded"], decoded.schema, "ts")
+    located = _table_stream(spark, paths["located"], located.schema, "m_ts")
+    rows = (
+        joins.located_rows(located)
+        .unionByName(joins.acked_stream(traces, located, config))
+        .unionByName(joins.consumed_stream(traces, located, config))
+        .unionByName(commits.match_commits_stream(traces), allowMissingColumns=True)
+    )
+    return queries, rows
+
+
+def run_publish(records: DataFrame, messages: DataFrame, out_dir: str, checkpoint: str,
+                config: TraceConfig = DEFAULT_CONFIG, trigger: Optional[dict] = None) -> None:
+    """Publishes enriched traces as JSON key and value records while both logs arrive, into ``out_dir``/published.
+
+    Each record is appended exactly once, with the log places of its trace and of
+    the SEND that it was joined to. A CONSUME goes out at once, and again when its
+    SEND is there; read_published() gives the records that stand.
+    """
+    queries, rows = _enrich_in_stages(records, messages, out_dir, checkpoint, config)
+    published = sinks.encode_enriched(rows, config.output_topic, keep=PUBLISHED_PLACES)
+    queries.append(published.writeStream.format("parquet").option("path", f"{out_dir}/published").option("checkpointLocation", f"{checkpoint}/published"))
+    _run(queries, trigger)
+
+
+#: What tells published records with equal text apart.
+PUBLISHED_PLACES = ["src_partition", "src_offset", "partner"]
+
+
+def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The published records, without early ones that a later one replaced and without those of input delivered twice."""
+    schema = StructType.fromDDL("key string, value string, topic string, src_partition int, src_offset long, partner struct<src_partition:int,src_offset:bigint>")
+    rows = sinks.read_table(spark, f"{out_dir}/published", schema)
+    joined = F.max(F.col("partner").isNotNull()).over(Window.partitionBy("src_partition", "src_offset"))
+    standing = rows.withColumn("joined", joined).where("partner is not null or not joined")
+    return standing.dropDuplicates([*PUBLISHED_PLACES, "key", "value"]).select("key", "value", "topic")
+
+
 def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, checkpoint: str,
                     config: TraceConfig = DEFAULT_CONFIG, trigger: Optional[dict] = None) -> None:
     """The whole continuous job, as a chain of queries through file tables.
@@ -126,52 +206,28 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
        over-consumption and hourly latency reports are refreshed.
 
     Each stage is exactly-once through its file sink or an idempotent
-    foreachBatch; each reads its input tables as streams, so deduplication
-    and the send join are kept once instead of once per branch. With the
-    default ``availableNow`` trigger the stages run one after the other;
-    with a continuous trigger they run side by side.
+    foreachBatch. With the default ``availableNow`` trigger the stages run one
+    after the other; with a continuous trigger they run side by side.
     """
-    spark = records.sparkSession
-    paths = {name: f"{out_dir}/{name}" for name in ("decoded", "correlations", "located", "enriched", "current", "quarantine")}
-
-    for name in ("decoded", "correlations", "located"):
-        sinks.make_folder(spark, paths[name])
-    decoded = every_trace(records)
-    correlations = correlation_stream(messages, config)
-    located_schema = joins.located_stream(decoded, correlations, config).schema
-    queries = [
-        decoded.writeStream.format("parquet").option("path", paths["decoded"]).option("checkpointLocation", f"{checkpoint}/decoded"),
-        correlations.writeStream.format("parquet").option("path", paths["correlations"]).option("checkpointLocation", f"{checkpoint}/correlations"),
+    queries, rows = _enrich_in_stages(records, messages, out_dir, checkpoint, config)
+    queries.append(
         records.writeStream.foreachBatch(
-            lambda b, i: sinks.append_quarantine(rejected(classify_records(b)), paths["quarantine"])
-        ).option("checkpointLocation", f"{checkpoint}/quarantine"),
-    ]
-
-    traces = _table_stream(spark, paths["decoded"], decoded.schema, "ts")
-    located = joins.located_stream(traces, _table_stream(spark, paths["correlations"], correlations.schema, "ts"), config)
-    queries.append(located.writeStream.format("parquet").option("path", paths["located"]).option("checkpointLocation", f"{checkpoint}/located"))
-
-    traces = _table_stream(spark, paths["decoded"], decoded.schema, "ts")
-    located = _table_stream(spark, paths["located"], located_schema, "m_ts")
-    rows = (
-        joins.located_rows(located)
-        .unionByName(joins.acked_stream(traces, located, config))
-        .unionByName(joins.consumed_stream(traces, located, config))
-        .unionByName(commits.match_commits_stream(traces))
+            lambda b, i: sinks.append_quarantine(rejected(classify_records(b)), f"{out_dir}/quarantine")
+        ).option("checkpointLocation", f"{checkpoint}/quarantine")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch is computed once, into the enriched log; compaction
         # and reports read it back instead of re-running the stateful plan.
         session = batch.sparkSession
-        part = f"{paths['enriched']}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(part)
+        batch.write.mode("overwrite").parquet(f"{out_dir}/enriched/batch={batch_id}")
         if (batch_id + 1) % COMPACT_EVERY == 0:
-            read_current(session, out_dir).write.mode("overwrite").parquet(f"{paths['current']}/v{batch_id:08d}")
+            read_current(session, out_dir).write.mode("overwrite").parquet(f"{out_dir}/current/v{batch_id:08d}")
         table = read_current(session, out_dir)
         reports.over_consumption(table).write.mode("overwrite").parquet(f"{out_dir}/over_consumption")
         reports.hourly_latency(table).write.mode("overwrite").parquet(f"{out_dir}/hourly_latency")
 
+    rows = rows.select(*ENRICHED_COLUMNS)
     queries.append(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/enriched"))
     _run(queries, trigger)
 
@@ -249,3 +305,36 @@ def stream_over_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_latency_by_topic_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly latency report kept by the continuous job."""
     return spark.read.parquet(f"{_aggregated(spark, tables_dir)}/hourly_latency")
+
+
+def stream_publish_enriched_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched traces that the continuous job published as JSON records."""
+    out = _fresh(spark, "publish")
+    records, messages = _logs(spark, tables_dir)
+    run_publish(records, messages, out, f"{out}/_checkpoint")
+    return read_published(spark, out)
+
+
+def stream_final_consumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every CONSUME with its latency, emitted once and for good; both logs are declared ended after the stored input."""
+    out = _fresh(spark, "final-consumes")
+    ends = [f"{out}/_trace-heartbeats", f"{out}/_message-heartbeats"]
+    for beat in (False, True):
+        if beat:
+            for path in ends:
+                send_heartbeat(spark, path)
+        records, messages = (log.unionByName(heartbeat_stream(spark, path)) for log, path in zip(_logs(spark, tables_dir), ends))
+        run_final_consumes(records, messages, f"{out}/rows", f"{out}/_checkpoint")
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/rows")
+
+
+def stream_expired_consumes(spark: SparkSession, tables_dir: str, timeout: timedelta = timedelta(days=1)) -> DataFrame:
+    """The CONSUMEs that waited longer than the timeout for a COMMIT, as they left the continuous job's state."""
+    out = _fresh(spark, "expired-consumes")
+    beats, (records, _) = f"{out}/_heartbeats", _logs(spark, tables_dir)
+    newest = accepted(classify_records(read_trace_log(spark, tables_dir), dedupe=False)).agg(F.max(F.unix_micros("ts"))).first()[0]
+    for beat in (False, True):
+        if beat and newest is not None:
+            send_heartbeat(spark, beats, datetime.fromtimestamp(newest / 1e6, timezone.utc) + timeout)
+        run_expired_consumes(records, f"{out}/rows", f"{out}/_checkpoint", timeout, heartbeats=heartbeat_stream(spark, beats))
+    return spark.read.parquet(f"{out}/rows")
