@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.time import hour_of, instant_micros, instant_of, micros_between_ms
-from tracemill.operators.running import running_total
+from tracemill.operators.running import OFFSETS_PER_CHUNK_BITS
 from tracemill.schema import POSITION
 from tracemill.sources.messages import distinct_messages
 
 _PARTITION = ["topic", "partition", "groupId"]
 _PLACE = ["src_partition", "src_offset"]
 _MICROS_PER_HOUR = 3_600_000_000
-_OFFSETS_PER_CHUNK_BITS = 20
 
 
 def consumer_backlog_by_hour(traces: DataFrame, messages: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def consumer_backlog_by_hour(traces: DataFrame, messages: DataFrame) -> DataFram
 def _first_commit_beyond(rows: DataFrame) -> DataFrame:
     """Adds ``found``: of all COMMITs at a row's offset or a larger one, the earliest."""
     high_to_low = [F.desc("offset"), F.desc("is_commit")]
-    chunked = rows.withColumn("_chunk", F.shiftright("offset", _OFFSETS_PER_CHUNK_BITS))
+    chunked = rows.withColumn("_chunk", F.shiftright("offset", OFFSETS_PER_CHUNK_BITS))
     later = chunked.groupBy(*_PARTITION, "_chunk").agg(F.min("commit").alias("_least"))
     beyond = Window.partitionBy(*_PARTITION).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
     later = later.select(*_PARTITION, "_chunk", F.min("_least").over(beyond).alias("_later"))

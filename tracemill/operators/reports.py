@@ -27,6 +27,7 @@ from tracemill.functions.time import (
 )
 from tracemill.operators.enrich import of_type
 from tracemill.operators.keys import null_safe_join
+from tracemill.operators.running import OFFSETS_PER_CHUNK_BITS, running_total
 from tracemill.sources.messages import MESSAGE_POSITION, distinct_messages, last_header, select_topics
 
 POSITION = ["topic", "partition", "offset"]
@@ -181,21 +182,15 @@ def consumer_lag(traces: DataFrame, messages: DataFrame) -> DataFrame:
         .groupBy("groupId", "topic", "partition")
         .agg(F.max("offset").alias("committed_offset"))
     )
-    positions = message_positions(messages).select("topic", "partition", "offset")
+    # Counting positions from the highest offset down gives, at a committed one, how many lie beyond it.
+    positions = message_positions(messages).select("topic", "partition", "offset", F.lit(1).alias("here"))
+    marks = committed.select("topic", "partition", F.col("committed_offset").alias("offset"), F.lit(0).alias("here")).distinct()
+    down = -F.shiftright("offset", OFFSETS_PER_CHUNK_BITS)
+    counted = running_total(positions.unionByName(marks), ["topic", "partition"], down, [F.desc("offset"), "here"], F.col("here"), "lag")
+    behind = counted.where("here = 0").select("topic", "partition", F.col("offset").alias("committed_offset"), "lag")
     ends = positions.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    behind = (
-        committed.join(
-            positions.select(F.col("topic").alias("m_topic"), F.col("partition").alias("m_partition"), F.col("offset").alias("m_offset")),
-            (F.col("topic") == F.col("m_topic"))
-            & (F.col("partition") == F.col("m_partition"))
-            & (F.col("m_offset") > F.col("committed_offset")),
-            "inner",
-        )
-        .groupBy("groupId", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("lag"))
-    )
     out = committed.join(ends, ["topic", "partition"], "left")
-    out = null_safe_join(out, behind, ["groupId", "topic", "partition"], "left")
+    out = null_safe_join(out, behind, ["topic", "partition", "committed_offset"], "left")
     return out.select(
         "groupId", "topic", "partition", "committed_offset", "end_offset", F.coalesce("lag", F.lit(0)).cast("long").alias("lag")
     )
@@ -233,14 +228,15 @@ def throughput_by_topic_hour(messages: DataFrame, config: TraceConfig = DEFAULT_
     if config.topic_pattern is not None:
         listed = listed & F.col("topic").rlike(config.topic_pattern)
     traced = listed & header.isNotNull() & header["value"].isNotNull()
-    rows = distinct_messages(messages).select(
-        "topic",
+    # Payloads shrink to their length before repeated deliveries are removed.
+    rows = messages.select(
+        *POSITION,
         hour_of("timestamp").alias("hour"),
         F.coalesce(traced, F.lit(False)).alias("traced"),
         F.col("value").isNull().alias("tombstone"),
         F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("bytes"),
     )
-    return rows.groupBy("topic", "hour").agg(
+    return distinct_messages(rows).groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if("traced").alias("traced"),
         F.count_if("tombstone").alias("tombstones"),
@@ -266,8 +262,8 @@ def header_quality(messages: DataFrame, config: TraceConfig = DEFAULT_CONFIG) ->
     last = F.try_element_at(named, F.lit(-1))
     has = F.coalesce(F.size(named) > 0, F.lit(False))
     other_case = F.exists(headers, lambda h: F.lower(h["key"]) == F.lit(name.lower()))
-    rows = select_topics(distinct_messages(messages), config.topics, config.topic_pattern).select(
-        "topic",
+    rows = select_topics(messages, config.topics, config.topic_pattern).select(
+        *POSITION,
         (headers.isNull() | (F.size(headers) == 0)).alias("no_headers"),
         has.alias("with_header"),
         F.coalesce(F.size(named) > 1, F.lit(False)).alias("multiple"),
@@ -276,7 +272,7 @@ def header_quality(messages: DataFrame, config: TraceConfig = DEFAULT_CONFIG) ->
         (~has & F.coalesce(other_case, F.lit(False))).alias("other_case"),
     )
     flags = ["no_headers", "with_header", "multiple", "null_last", "invalid_utf8", "other_case"]
-    return rows.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), *[F.count_if(f).alias(f) for f in flags])
+    return distinct_messages(rows).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), *[F.count_if(f).alias(f) for f in flags])
 
 
 def orphan_sends(traces: DataFrame, located: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.keys import null_safe_join
 
+#: Message offsets that agree on all but this many bits form one chunk.
+OFFSETS_PER_CHUNK_BITS = 20
+
 
 def running_total(rows: DataFrame, keys: Sequence[str], chunk: Column, order: Sequence[Column | str], amount: Column, name: str) -> DataFrame:
     """Adds the sum of ``amount`` over a group's rows up to and including each row.

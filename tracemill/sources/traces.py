@@ -74,33 +74,46 @@ def _reason(value: Column, text: Column, strict: Column, lenient: Column) -> Col
     )
 
 
+def _once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Adds columns that are computed once per row, however often they are used.
+
+    The optimizer copies an expression to each place that uses the column, filters
+    included, and JSON would be parsed again in each. It does not do so across a
+    generator, so the columns pass through one that gives one row for each.
+    """
+    made = F.struct(*(c.alias(name) for name, c in columns.items()))
+    return df.select("*", F.inline(F.array(made)))
+
+
 def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every record once per log position, decoded or with a reject reason.
 
     Accepted rows have ``reason`` null and the trace columns filled; rejected
-    rows have a reason and ``raw``, the value as text. Duplicate deliveries
-    are removed here, once, for both outcomes (streams remove them before,
-    with a watermark; see ``tracemill.streaming.sources``).
+    rows have a reason and ``raw``, the value as text. Repeated deliveries
+    are removed first (streams do it with a watermark; see
+    ``tracemill.streaming.sources``), as this shuffle also spreads the parsing
+    over all cores, however few files the log has.
     """
+    records = records.select("key", "value", "partition", "offset", "timestamp")
+    if dedupe:
+        records = records.dropDuplicates(["partition", "offset"])
     text = F.col("value").cast("string")
     strict = F.from_json(text, TRACE_VALUE_JSON, _PERMISSIVE)
-    key = F.from_json(F.col("key").cast("string"), TRACE_KEY_JSON, _PERMISSIVE)
+    key = F.from_json(F.col("key_text"), TRACE_KEY_JSON, _PERMISSIVE)
 
-    parsed = (
+    parsed = _once(
         records.select(
             F.col("partition").alias("src_partition"),
             F.col("offset").alias("src_offset"),
             F.col("timestamp").alias("ts"),
             F.col("value"),
-            strict.alias("v"),
-            key.alias("k"),
             F.col("key").cast("string").alias("key_text"),
-        )
-        .withColumn(
-            "lv", F.when(F.col("v")[CORRUPT].isNotNull(), F.from_json(text, TRACE_VALUE_LENIENT_JSON, _PERMISSIVE))
-        )
-        .withColumn("reason", _reason(F.col("value"), text, F.col("v"), F.col("lv")))
+        ),
+        v=strict,
+        k=key,
     )
+    parsed = parsed.withColumn("lv", F.when(F.col("v")[CORRUPT].isNotNull(), F.from_json(text, TRACE_VALUE_LENIENT_JSON, _PERMISSIVE)))
+    parsed = _once(parsed, reason=_reason(F.col("value"), text, F.col("v"), F.col("lv")))
 
     ok = F.col("reason").isNull()
     # An ill-typed field of the key is null; the others still count.
@@ -113,7 +126,7 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
         return F.when(ok, own).alias(name)
 
     default_id = F.concat_ws(":", F.col("src_partition").cast("string"), F.col("src_offset").cast("string"))
-    decoded = parsed.select(
+    return parsed.select(
         F.when(ok, F.coalesce(F.col("v")["id"], default_id)).alias("id"),
         *[field(c) for c in ("type", "date", "topic", "partition", "offset", "correlationId", "clientId", "groupId")],
         "ts",
@@ -122,7 +135,6 @@ def classify_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
         "reason",
         F.when(~ok, utf8_text(F.col("value"))).alias("raw"),
     )
-    return decoded.dropDuplicates(["src_partition", "src_offset"]) if dedupe else decoded
 
 
 def accepted(classified: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ from tracemill.streaming.sources import LATENESS, correlation_stream, every_trac
 
 #: Micro-batches between two compacted versions of the current table.
 COMPACT_EVERY = 20
+#: Compacted versions that a running job leaves in place, for readers that began before the newest.
+KEPT_VERSIONS = 3
 
 
 def _run(writers: list, trigger: Optional[dict]) -> None:
@@ -202,8 +204,10 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
        ``located``.
     3. Enrich: located SENDs, ACKs, eager CONSUMEs and matched COMMITs,
        appended to ``enriched``, which now and then is compacted by id into
-       the next version of ``current`` (see ``read_current``); the
-       over-consumption and hourly latency reports are refreshed.
+       the next version of ``current``.
+
+    A micro-batch costs no more than its own rows. ``read_current`` gives the
+    current table at any time, and reports on it are as fresh as it is.
 
     Each stage is exactly-once through its file sink or an idempotent
     foreachBatch. With the default ``availableNow`` trigger the stages run one
@@ -216,16 +220,16 @@ def run_aggregation(records: DataFrame, messages: DataFrame, out_dir: str, check
         ).option("checkpointLocation", f"{checkpoint}/quarantine")
     )
 
+    versions: list[str] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is computed once, into the enriched log; compaction
-        # and reports read it back instead of re-running the stateful plan.
         session = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{out_dir}/enriched/batch={batch_id}")
         if (batch_id + 1) % COMPACT_EVERY == 0:
-            read_current(session, out_dir).write.mode("overwrite").parquet(f"{out_dir}/current/v{batch_id:08d}")
-        table = read_current(session, out_dir)
-        reports.over_consumption(table).write.mode("overwrite").parquet(f"{out_dir}/over_consumption")
-        reports.hourly_latency(table).write.mode("overwrite").parquet(f"{out_dir}/hourly_latency")
+            versions.append(f"{out_dir}/current/v{batch_id:08d}")
+            read_current(session, out_dir).write.mode("overwrite").parquet(versions[-1])
+            if len(versions) > KEPT_VERSIONS:
+                sinks.remove_own_folder(session, versions.pop(0))
 
     rows = rows.select(*ENRICHED_COLUMNS)
     queries.append(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/enriched"))
@@ -285,26 +289,22 @@ def stream_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(ENRICHED_SCHEMA).parquet(f"{out}/rows")
 
 
-def _aggregated(spark: SparkSession, tables_dir: str) -> str:
+def trace_aggregation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current table kept by the continuous job."""
     out = _fresh(spark, "aggregation")
     records, messages = _logs(spark, tables_dir)
     run_aggregation(records, messages, out, f"{out}/_checkpoint")
-    return out
-
-
-def trace_aggregation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current table kept by the continuous job."""
-    return read_current(spark, _aggregated(spark, tables_dir))
+    return read_current(spark, out)
 
 
 def stream_over_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The over-consumption report kept by the continuous job."""
-    return spark.read.parquet(f"{_aggregated(spark, tables_dir)}/over_consumption")
+    """The over-consumption report on the table that the continuous job keeps."""
+    return reports.over_consumption(trace_aggregation_stream(spark, tables_dir))
 
 
 def stream_latency_by_topic_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly latency report kept by the continuous job."""
-    return spark.read.parquet(f"{_aggregated(spark, tables_dir)}/hourly_latency")
+    """The hourly latency report on the table that the continuous job keeps."""
+    return reports.hourly_latency(trace_aggregation_stream(spark, tables_dir))
 
 
 def stream_publish_enriched_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
