@@ -104,18 +104,15 @@ def enrich_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per trace id, written as the searchable trace table."""
-    path = output_dir(spark, tables_dir, "current-traces")
-    enrichment(spark, tables_dir).current.write.mode("overwrite").parquet(path)
+    """One current row per trace id, written as the next version of the searchable trace table."""
+    path = sinks.write_version(enrichment(spark, tables_dir).current, output_dir(spark, tables_dir, "current-traces"))
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
 
 
 def _stored_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The searchable trace table of this input, written first if there is none yet."""
-    path = output_dir(spark, tables_dir, "current-traces")
-    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
-        return current_traces(spark, tables_dir)
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(path)
+    path = sinks.latest_version(spark, output_dir(spark, tables_dir, "current-traces"))
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(path) if path else current_traces(spark, tables_dir)
 
 
 def pending_consumes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +203,7 @@ def count_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Lookups
 
 
-def _search_source(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+def _search_source(source: str, spark: SparkSession, tables_dir: str) -> DataFrame:
     if source == "current":
         return _stored_current(spark, tables_dir)
     if source == "raw":
@@ -218,7 +215,7 @@ def search_by_field(
     spark: SparkSession, tables_dir: str, source: str = "current", field: str = "correlationId", value: str = "undefined"
 ) -> DataFrame:
     """Traces whose field equals a value, oldest first."""
-    return search.search_by_field(_search_source(spark, tables_dir, source), field, value)
+    return search.search_by_field(_search_source(source, spark, tables_dir), field, value)
 
 
 def search_by_fields(
@@ -228,26 +225,26 @@ def search_by_fields(
     criteria: tuple = (("type", "COMMIT"), ("groupId", "dwh-loader")),
 ) -> DataFrame:
     """Traces matching two field values at once, oldest first."""
-    return search.search_by_fields(_search_source(spark, tables_dir, source), list(criteria))
+    return search.search_by_fields(_search_source(source, spark, tables_dir), list(criteria))
 
 
 # Reports
 
 
 def over_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.over_consumption(enrichment(spark, tables_dir).current)
+    return reports.over_consumption(_stored_current(spark, tables_dir))
 
 
 def latency_by_topic_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latency_by_topic_group(enrichment(spark, tables_dir).current)
+    return reports.latency_by_topic_group(_stored_current(spark, tables_dir))
 
 
 def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latency_percentiles(enrichment(spark, tables_dir).current)
+    return reports.latency_percentiles(_stored_current(spark, tables_dir))
 
 
 def ack_latency_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ack_latency_by_producer(enrichment(spark, tables_dir).current)
+    return reports.ack_latency_by_producer(_stored_current(spark, tables_dir))
 
 
 def commit_latency_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,15 +252,15 @@ def commit_latency_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hourly_latency(enrichment(spark, tables_dir).current)
+    return reports.hourly_latency(_stored_current(spark, tables_dir))
 
 
 def slowest_deliveries(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return reports.slowest_deliveries(enrichment(spark, tables_dir).current, k)
+    return reports.slowest_deliveries(_stored_current(spark, tables_dir), k)
 
 
 def message_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.message_journeys(enrichment(spark, tables_dir).current)
+    return reports.message_journeys(_stored_current(spark, tables_dir))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,11 +301,11 @@ def dropped_acks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unlinked_consumes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.unlinked_consumes(enrichment(spark, tables_dir).current)
+    return reports.unlinked_consumes(_stored_current(spark, tables_dir))
 
 
 def negative_latencies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.negative_latencies(enrichment(spark, tables_dir).current)
+    return reports.negative_latencies(_stored_current(spark, tables_dir))
 
 
 def late_records(spark: SparkSession, tables_dir: str, threshold: timedelta = timedelta(days=1)) -> DataFrame:
@@ -345,7 +342,7 @@ def consumption_by_group_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def trace_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts and latencies per type and topic for the trace dashboard."""
-    return reports.trace_dashboard(enrichment(spark, tables_dir).current)
+    return reports.trace_dashboard(_stored_current(spark, tables_dir))
 
 
 def missing_acks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -179,8 +179,13 @@ def read_current_table(spark: SparkSession, root: str) -> Optional[DataFrame]:
 
 def write_current_table(table: DataFrame, root: str) -> str:
     """Writes the next version of the current table; returns its path."""
+    return write_version(table.select(*DOCUMENT_COLUMNS), root)
+
+
+def write_version(table: DataFrame, root: str) -> str:
+    """Writes a table as the next version in a folder, beside the earlier ones; returns its path."""
     spark = table.sparkSession
     numbers = [int(_VERSION.match(n).group(1)) for n in _list_dirs(spark, root) if _VERSION.match(n)]
     target = f"{root.rstrip('/')}/v{(max(numbers) + 1 if numbers else 1):08d}"
-    table.select(*DOCUMENT_COLUMNS).write.mode("errorifexists").parquet(target)
+    table.write.mode("errorifexists").parquet(target)
     return target
