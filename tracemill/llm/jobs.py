@@ -20,7 +20,7 @@ from tracemill.llm.importance import resample
 from tracemill.llm.jaccard import link_documents
 from tracemill.llm.lexical_search import rank_documents
 from tracemill.llm.mixing import plan_mix
-from tracemill.llm.neighbours import with_following_text
+from tracemill.llm.neighbours import in_pieces, with_following_text
 from tracemill.llm.personal_data import KINDS, personal_data, train
 from tracemill.llm.repeats import remove_repeats
 from tracemill.llm.term_fingerprints import fingerprint_texts, learn_band, likeness
@@ -97,7 +97,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     band = spark.sparkContext.broadcast(learn_band(docs))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             ids, texts, following = (batch.column(k).to_pylist() for k in range(3))
             edited = [t[: len(t) - len(t) // 3] + f[: len(t) // 3] for t, f in zip(texts, following)]
             own, new, after = (fingerprint_texts(pa.array(x, pa.string()), band.value) for x in (texts, edited, following))

@@ -9,6 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 ROWS_PER_RANGE = 5_000
+#: Rows whose texts a task holds as Python strings at a time.
+ROWS_AT_ONCE = 250
+
+
+def in_pieces(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
 
 
 def with_following_text(docs: DataFrame) -> DataFrame:
@@ -31,7 +40,7 @@ def with_following_text(docs: DataFrame) -> DataFrame:
 
     def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for batch in batches:
+        for batch in in_pieces(batches):
             rows, out = batch.to_pylist(), []
             for row in rows:
                 if last is not None and not last["guest"]:
