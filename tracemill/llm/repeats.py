@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, functions as F
 
 from tracemill.llm.arrays import Block, blocks, running_sum, span_hash
 from tracemill.llm.buckets import pack, unpack
+from tracemill.llm.neighbours import in_pieces
 from tracemill.llm.workspace import Workspace
 
 LENGTH = 200
-ENTRIES_AT_ONCE, BYTES_PER_BUCKET = 1_000_000, 150_000_000
+ENTRIES_AT_ONCE, BYTES_PER_BUCKET = 1_000_000, 40_000_000
 #: What became of a run of windows.
 ALONE, REPEATED, OPEN = 0, 1, 2
 
@@ -212,7 +213,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, n_bytes, repeated (the spans removed, or null) and kept (the bytes that stay) of every document."""
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts, kept = [(t.as_py() or "").encode() for t in batch.column(1)], []
             for text, spans in zip(texts, batch.column(2).to_pylist()):
                 ends = [0, *(s["end"] for s in spans or ())]
