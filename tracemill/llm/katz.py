@@ -30,7 +30,7 @@ from tracemill.llm.workspace import Workspace
 KEPT_SHARE = 2.0**-20
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-KEYS_PER_BUCKET = 3_000_000
+KEYS_PER_BUCKET = 1_000_000
 
 #: Set in every word's hash, and in no place among the frequent words.
 RARE = np.uint64(1 << 63)
