@@ -38,6 +38,25 @@ _FOUND = "doc_id long, open boolean, starts binary, sizes binary, states binary"
 Entries = dict[str, np.ndarray]
 
 
+#: Numbers that mostly have high bytes of 0. Lying together, these cost nearly nothing once compressed.
+_SMALL = ("ids", "starts", "sizes")
+
+
+def _high_bytes_apart(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The same entries with the small numbers stored byte by byte: all lowest bytes first, all highest last."""
+    for name in _SMALL:
+        width = np.dtype(_ENTRY[name]).itemsize
+        apart = [np.frombuffer(v.as_py(), np.uint8).reshape(-1, width).T.tobytes() for v in batch[name]]
+        batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(apart, pa.binary()))
+    return batch
+
+
+def _entries(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The columns of a bucket's rows, as packed by _high_bytes_apart."""
+    small = {n: [np.frombuffer(v.as_py(), np.uint8).reshape(np.dtype(_ENTRY[n]).itemsize, -1).T.copy().view(_ENTRY[n]).ravel() for v in table[n]] for n in names if n in _SMALL}
+    return [np.concatenate(small[n] or [np.zeros(0, _ENTRY[n])]) if n in small else unpack(table, **{n: _ENTRY[n]})[0] for n in names]
+
+
 def anchored_runs(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each run of windows with one anchor: anchor hash, hash of all its bytes, row, first window and number of windows."""
     half, total = length // 2, running_sum(block.data)
@@ -101,7 +120,8 @@ def _by_document(e: Entries, states: np.ndarray, buckets: int) -> Iterator[pa.Re
     for batch in pack(e["ids"][of].view(np.uint64), buckets, starts=e["starts"][of], sizes=e["sizes"][of], states=states[of]):
         n = batch.num_rows
         columns = dict(zip(batch.schema.names, batch.columns))
-        yield pa.RecordBatch.from_arrays([columns["bucket"], pa.array([b""] * n, pa.binary()), pa.array([b""] * n, pa.binary()), columns["keys"], columns["starts"], columns["sizes"], columns["states"]], ["bucket", *_ENTRY])
+        found = [columns["bucket"], pa.array([b""] * n, pa.binary()), pa.array([b""] * n, pa.binary()), columns["keys"], columns["starts"], columns["sizes"], columns["states"]]
+        yield _high_bytes_apart(pa.RecordBatch.from_arrays(found, ["bucket", *_ENTRY]))
 
 
 def _flush(parts: list[Entries], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -109,7 +129,7 @@ def _flush(parts: list[Entries], buckets: int) -> Iterator[pa.RecordBatch]:
     if len(e["keys"]):
         states, sent = judge(e)
         yield from _by_document(e, np.where(sent, 0, states).astype(np.uint8), buckets)
-        yield from pack(e["keys"][sent], buckets, **{c: (states if c == "states" else e[c])[sent] for c in _ENTRY if c != "keys"})
+        yield from map(_high_bytes_apart, pack(e["keys"][sent], buckets, **{c: (states if c == "states" else e[c])[sent] for c in _ENTRY if c != "keys"}))
 
 
 def _judge_bucket(buckets: int):
@@ -118,7 +138,7 @@ def _judge_bucket(buckets: int):
         known = table.filter(pa.compute.equal(pa.compute.binary_length(table["keys"]), 0))
         batches = known.select(["bucket", *_ENTRY]).to_batches()
         if own.num_rows:
-            e = dict(zip(_ENTRY, unpack(own, **_ENTRY)))
+            e = dict(zip(_ENTRY, _entries(own, *_ENTRY)))
             batches += _by_document(e, judge(e)[0], buckets)
         schema = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in _ENTRY)])
         return pa.Table.from_batches([b.cast(schema) for b in batches], schema)
@@ -128,7 +148,7 @@ def _judge_bucket(buckets: int):
 
 def _gather(table: pa.Table) -> pa.Table:
     """One row for each document of a bucket, with all that was found in it."""
-    ids, starts, sizes, states = unpack(table, ids="<i8", starts="<u4", sizes="<u4", states="u1")
+    ids, starts, sizes, states = _entries(table, "ids", "starts", "sizes", "states")
     order = np.argsort(ids, kind="stable")
     cuts = np.flatnonzero(np.diff(ids[order])) + 1
     parts = [p for p in np.split(order, cuts) if len(p)]
