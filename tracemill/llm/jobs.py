@@ -112,15 +112,15 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each text: counts and a checksum of the pattern matches, and all spans.
 
-    Spans that only the model finds are named likely_<kind>.
+    ``model_spans`` lists those among them that only the model finds.
     """
     docs = _documents(spark, tables_dir)
     found = docs.select("doc_id", personal_data(F.col("text"), train(docs)).alias("found"))
     exact = F.filter("found", lambda s: s["by_pattern"])
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.when(s["by_pattern"], s["kind"]).otherwise(F.concat(F.lit("likely_"), s["kind"])), s["start"], s["end"])), ",")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of_kind = lambda kind: F.size(F.filter(exact, lambda s: s["kind"] == kind))
     counts = [of_kind(kind).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed("found").alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed("found").alias("spans"), listed(F.filter("found", lambda s: ~s["by_pattern"])).alias("model_spans"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
