@@ -39,6 +39,8 @@ BROADCAST_SETS = 2_000_000
 BITMAP_WORDS = 8
 #: Following documents that each one is compared with in an index entry before all pairs are.
 NEIGHBOURS = 2
+#: Tokens of a set by which pairs met in an earlier index entry are told.
+EARLY_TOKENS = 8
 
 
 def least_overlap(size, percent: int):
@@ -210,6 +212,11 @@ def _near_neighbours(percent: int):
     return pair
 
 
+def _known(components: DataFrame) -> DataFrame:
+    """One link for each id, which keeps its component together."""
+    return components.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+
+
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
@@ -273,18 +280,21 @@ def _link_sets(sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
     # Entries whose documents lie in one component have nothing left to find.
     apart = lambda keyed, keys: keyed.join(keyed.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(*keys), keys)
     one = apart(placed.where(F.col("place") <= F.col("prefix")), ["token"])
-    rare = one.where(~F.col("frequent")).select(F.col("token").alias("key"), F.lit(0).cast("long").alias("key2"), "id", "n", "place", "component")
+    rare = one.where(~F.col("frequent")).select(F.col("token").alias("key"), F.lit(0).cast("long").alias("key2"), "id", "n", "place", "component", F.array().cast("array<long>").alias("before"))
     often = one.where("frequent").select("id").distinct()
-    common = placed.where("frequent").join(often, "id").groupBy("id", "n", "component").agg(F.sort_array(F.collect_list(F.struct("token", "place"))).alias("of"))
+    common = placed.where("frequent").join(often, "id").groupBy("id", "n", "component").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("of"))
     other = F.posexplode("of").alias("i", "t")
-    pairs = common.select("id", "n", "component", "of", other).select("id", "n", "component", "t", F.explode(F.slice("of", F.col("i") + 2, F.size("of"))).alias("u"))
-    pairs = pairs.select(F.col("t.token").alias("key"), F.col("u.token").alias("key2"), "id", "n", F.least("t.place", "u.place").alias("place"), "component")
+    pairs = common.select("id", "n", "component", "of", F.slice("of", 1, EARLY_TOKENS).alias("early"), other).select("id", "n", "component", "early", "t", F.explode(F.slice("of", F.col("i") + 2, F.size("of"))).alias("u"))
+    # Two sets that share one of these tokens too have met under an earlier pair of tokens.
+    earlier = F.filter("early", lambda v: (v["place"] < F.col("u.place")) & (v["token"] != F.col("t.token")))
+    before = F.transform(earlier, lambda v: v["token"])
+    pairs = pairs.select(F.col("t.token").alias("key"), F.col("u.token").alias("key2"), "id", "n", F.least("t.place", "u.place").alias("place"), "component", before.alias("before"))
     keyed = work.store(apart(rare.unionByName(pairs), ["key", "key2"]).join(sets.select("id", "bitmap"), "id"), "keyed")
 
     # Range partitions may cut an entry: what neighbours miss there, the join of all pairs below finds.
     mixed = keyed.repartitionByRange("key", "key2", F.xxhash64("key", "key2", "id")).sortWithinPartitions("key", "key2", F.xxhash64("key", "key2", "id"))
     beside = mixed.mapInArrow(_near_neighbours(percent), "a long, b long").distinct()
-    links = work.store(links.unionByName(_alike(beside, sets, percent)), "beside")
+    links = work.store(_known(near).unionByName(_alike(beside, sets, percent)), "beside")
     joined = connected_components(links, work, "joined")
     keyed = keyed.drop("component").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     keyed = work.store(apart(keyed, ["key", "key2"]), "apart")
@@ -296,8 +306,8 @@ def _link_sets(sets: DataFrame, work: Workspace, percent: int) -> DataFrame:
     may_differ = F.col("l.n") + F.col("r.n") - 2 * overlap
     within = (F.col("l.place") + F.col("r.place") - 2 <= may_differ) & (_least_difference("l.bitmap", "r.bitmap") <= may_differ)
     same_key = (F.col("l.key") == F.col("r.key")) & (F.col("l.key2") == F.col("r.key2"))
-    crossing = left.join(right, same_key & fits & within).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
-    return links.unionByName(_alike(crossing, sets, percent))
+    crossing = left.join(right, same_key & fits & within & ~F.arrays_overlap("l.before", "r.before")).select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct()
+    return _known(joined).unionByName(_alike(crossing, sets, percent))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
