@@ -102,6 +102,21 @@ def test_copies_neither_add_nor_remove_terms(spark):
     assert list(learn_lexicon(texts, labels).terms) == ["grobnik"]
 
 
+@pytest.mark.parametrize("rows, near_copies", [(800, 0), (16_000, 0), (800, 300)])
+def test_frequent_terms_stay_as_labels_grow(spark, rows, near_copies):
+    # All texts are made up, and so is the insult.
+    draw = random.Random(4)
+    texts = [(f"{words(draw, 12)} {'snorkwit ' * (k % 8 == 0)}{words(draw, 12)}", int(k % 8 == 0)) for k in range(rows)]
+    base = f"{words(draw, 60)} snorkwit onlyhere {words(draw, 60)}".split()
+    for _ in range(near_copies):
+        copy = list(base)
+        copy[draw.randrange(50)] = words(draw, 1)
+        texts.append((" ".join(copy), 1))
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, toxic) for k, (_, toxic) in enumerate(texts)], "doc_id long, toxic int")
+    assert set(learn_lexicon(docs, labels).terms) == {"snorkwit"}
+
+
 def test_model_adds_up_to_one(spark, docs, empty):
     work = Workspace(spark, "test")
     model = katz.learn(docs, work)

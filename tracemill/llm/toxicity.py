@@ -21,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tracemill.llm.jaccard import link_documents
+from tracemill.llm.workspace import Workspace
+
 #: Letters of other scripts that look like Latin ones.
 LOOKALIKES = {
     "a": "аαɑ", "b": "вЬβ", "c": "сϲ", "d": "ԁ", "e": "еєε", "g": "ɡ", "h": "һн", "i": "іιıɩ", "j": "ј", "k": "кκ", "l": "ӏⅼ", "m": "мⅿ",
@@ -35,6 +38,8 @@ SHORTEST_TERM = 3
 #: At most so many labelled rows are read for learning, picked by the hash of their id.
 LABELLED_ROWS = 40_000
 TERM_SUPPORT, TERM_SHARE, TERM_LOG_ODDS, LENGTH_WORDS = 4, 0.002, 2.5, 200.0
+#: Different following words that are enough for a term, however many rows have it.
+TERM_NEIGHBOURS = 20
 
 _SIGN = re.compile(r"[@$!|](?=\w)")
 
@@ -127,6 +132,15 @@ def folded_phrases(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.string()))
 
 
+def _without_near_copies(rows: DataFrame) -> DataFrame:
+    """One text and label for each group of labelled near copies that agree in their label."""
+    work = Workspace(rows.sparkSession, "labelled")
+    copies = rows.groupBy(F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    texts = work.store(copies.select("doc_id", "text", "toxic"), "texts")
+    groups = link_documents(texts, width=5, percent=80).groupBy("doc_id").agg(F.min("component_id").alias("group"))
+    return texts.join(groups, "doc_id").groupBy("group", "toxic").agg(F.min_by("text", F.struct("doc_id", "text")).alias("text")).select("text", "toxic")
+
+
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learns terms, exception phrases and the curve from docs (doc_id, text) and labels (doc_id, toxic 0 or 1).
 
@@ -134,17 +148,17 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     doc_id. A term is a word of at least TERM_SUPPORT toxic rows, and TERM_SHARE
     of them, whose log odds to occur in a toxic rather than a clean row reach TERM_LOG_ODDS even if one
     more clean row had it. Copies of a text count as one row, toxic if at least
-    half of their labels say so. A term must also have about as many different
-    neighbours as rows, which tells it from words that only recur in copies of
-    nearly the same text. An exception is a pair of words with a term in it that is common
+    half of their labels say so; near copies with the same label count as one row too. A term must
+    also be followed by different words in half of its rows, or by
+    TERM_NEIGHBOURS of them, which tells it from words that only recur in texts
+    made from one another. An exception is a pair of words with a term in it that is common
     in clean rows and rare in toxic ones. Without labels of both kinds the
     lexicon is empty and every text gets the share of toxic rows.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = LABELLED_ROWS / max(labels.count(), LABELLED_ROWS)
     picked = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * share)))
-    copies = docs.select("doc_id", "text").join(picked, "doc_id").groupBy(F.xxhash64("text"))
-    labelled = copies.agg(F.first("text").alias("text"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")).select("text", "toxic").persist()
+    labelled = _without_near_copies(docs.select("doc_id", "text").join(picked, "doc_id")).persist()
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     base = (toxic + 0.5) / (toxic + clean + 1)
@@ -157,7 +171,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     seen = labelled.select("toxic", F.explode(folded_phrases("text")).alias("phrase")).groupBy("phrase").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     seen = seen.where((bad >= TERM_SUPPORT) | (bad > 0) & phrase.contains(" ") | (good >= TERM_SUPPORT) & phrase.contains(" ")).persist()
     neighbours = seen.where(phrase.contains(" ") & (bad > 0)).groupBy(F.substring_index("phrase", " ", 1).alias("phrase")).agg(F.count("*").alias("neighbours"))
-    likely = seen.where(~phrase.contains(" ") & (bad >= max(TERM_SUPPORT, TERM_SHARE * toxic)) & (odds(1) >= TERM_LOG_ODDS)).join(neighbours, "phrase").where(F.col("neighbours") >= 0.5 * bad)
+    likely = seen.where(~phrase.contains(" ") & (bad >= max(TERM_SUPPORT, TERM_SHARE * toxic)) & (odds(1) >= TERM_LOG_ODDS)).join(neighbours, "phrase").where(F.col("neighbours") >= F.least(0.5 * bad, F.lit(TERM_NEIGHBOURS)))
     # A term needs TERM_SUPPORT of a bounded number of rows, so the list is bounded too.
     terms = {r.phrase: r.weight for r in likely.select("phrase", odds(0).alias("weight")).collect()}
     has_term = F.arrays_overlap(F.split("phrase", " "), F.array(*[F.lit(t) for t in sorted(terms) or [""]]))
