@@ -58,6 +58,19 @@ def test_restart_between_consume_and_commit_still_matches(spark, scratch):
     assert got == [("k1", 7, "x"), ("k2", None, None)]
 
 
+def test_commits_of_neighbouring_offsets_share_a_state_row(spark, scratch):
+    traces_dir, out, cp = f"{scratch}/traces", f"{scratch}/rows", f"{scratch}/cp"
+    key = lambda offset: dict(topic="t", partition=1, offset=offset, groupId="g")
+    offsets = [*range(40), None]
+    _release(spark, [_trace(f"c{o}", "CONSUME", 0, n, correlationId=f"x{o}", **key(o)) for n, o in enumerate(offsets)], traces_dir, scratch, 0)
+    _release(spark, [_trace(f"k{o}", "COMMIT", n - 20, 100 + n, **key(o)) for n, o in enumerate(offsets)], traces_dir, scratch, 1)
+    sj.run_commits(read_record_stream(spark, traces_dir, 1), out, cp)
+    got = {(r.id, r.offset, r.durationMs, r.correlationId) for r in spark.read.parquet(out).collect()}
+    assert got == {(f"k{o}", o, n - 20, f"x{o}") for n, o in enumerate(offsets)}
+    # One for the offsets and one for the traces without any.
+    assert spark.read.format("statestore").load(cp).count() == 2
+
+
 def test_replayed_delivery_is_dropped(spark, scratch):
     traces_dir, out, cp = f"{scratch}/traces", f"{scratch}/rows", f"{scratch}/cp"
     key = dict(topic="t", partition=1, offset=7, groupId="g")
