@@ -108,6 +108,24 @@ def test_consumes_expire_and_leave_the_state(spark, scratch):
     assert state() == []
 
 
+def test_waiting_consumes_of_neighbouring_offsets_share_a_state_row(spark, scratch):
+    traces_dir, out, cp, beats = (f"{scratch}/{name}" for name in ("traces", "rows", "cp", "beats"))
+    minute = 60_000
+    rows = [_trace(f"c{o}", "CONSUME", o * minute, o, topic="t", partition=1, offset=o, groupId="g") for o in range(40)]
+
+    def run():
+        sj.run_expired_consumes(read_record_stream(spark, traces_dir), out, cp, timedelta(minutes=10), heartbeats=heartbeat_stream(spark, beats))
+        return sorted((r.offset, r.id) for r in spark.read.parquet(out).collect())
+
+    _release(spark, rows, traces_dir, scratch, 0)
+    # The newest trace is at 39 minutes, so the watermark at 29: those from before 19 are given up.
+    assert run() == [(o, f"c{o}") for o in range(19)]
+    assert spark.read.format("statestore").load(cp).count() == 1
+    send_heartbeat(spark, beats)
+    assert run() == [(o, f"c{o}") for o in range(40)]
+    assert spark.read.format("statestore").load(cp).count() == 0
+
+
 def test_final_consumes_wait_for_their_send(spark, scratch):
     traces_dir, messages_dir, out, cp = (f"{scratch}/{name}" for name in ("traces", "messages", "rows", "cp"))
     day, place = 86_400_000, lambda offset: dict(topic="t", partition=0, offset=offset)
