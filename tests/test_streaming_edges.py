@@ -153,3 +153,15 @@ def test_a_shared_correlation_id_is_spread_by_time(spark, scratch):
     sj.run_send_ack(read_record_stream(spark, traces_dir), read_record_stream(spark, messages_dir), out, f"{scratch}/cp")
     got = sorted((int(r.id[1:]), r.offset) for r in spark.read.parquet(out).collect())
     assert got == [(a, b) for a in range(12) for b in range(12) if abs(a - b) <= 1]
+
+
+def test_sends_are_located_once_for_both_outputs(spark, scratch):
+    traces_dir, messages_dir, cp = (f"{scratch}/{name}" for name in ("traces", "messages", "cp"))
+    _release(spark, [message("t", 0, 5, at(0), [("correlationId", b"x")])], messages_dir, scratch, 0)
+    sent = _trace("s", "SEND", 1, 0, topic="t", correlationId="x")
+    acks = [_trace("a", "ACK", 9, 1, topic="t", partition=0, offset=5), _trace("other", "ACK", 9, 2, topic="t", partition=0, offset=6)]
+    _release(spark, [sent, *acks, sent, *acks], traces_dir, scratch, 0)
+    sj.run_send_ack(read_record_stream(spark, traces_dir), read_record_stream(spark, messages_dir), f"{scratch}/rows", cp)
+    assert sorted((r.id, r.offset, r.durationMs) for r in spark.read.parquet(f"{scratch}/rows").collect()) == [("a", 5, 8), ("s", 5, None)]
+    steps = [r.operatorName for name in ("locate", "enrich") for r in spark.read.format("state-metadata").load(f"{cp}/{name}").select("operatorId", "operatorName").distinct().collect()]
+    assert steps.count("symmetricHashJoin") == 2 and steps.count("dedupe") == 3
