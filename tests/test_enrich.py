@@ -1,9 +1,12 @@
 """Enrichment rules on small made-up traces."""
 
+from pyspark.sql import functions as F
+
 from tests.builders import at, correlations_df, iso, trace, traces_df
 from tracemill.operators.commits import match_commits
 from tracemill.operators.current import current_traces
 from tracemill.operators.enrich import enrich_ack, enrich_consume, locate_sends, union_enriched
+from tracemill.schema import ENRICHED_SCHEMA
 
 MIN = 60_000
 DAY = 86_400_000
@@ -133,3 +136,14 @@ def test_commit_rules(spark):
 
 def test_iso_helper_is_exact():
     assert iso(1.5) == "2024-01-01T00:00:00.001500Z"
+
+
+def test_current_row_keeps_every_value_and_settles_ties(spark):
+    place = dict(type="CONSUME", date=iso(0), topic="Zürich.ZZ", partition=3, offset=-1, correlationId=None, clientId="c", groupId=None, durationMs=7, ts=at(0), src_partition=0)
+    rows = [dict(id="a", **place, src_offset=5), dict(id="a", **place, src_offset=3), dict(id="b", **{**place, "topic": None, "offset": None, "durationMs": None}, src_offset=9)]
+    got = current_traces(spark.createDataFrame([tuple(r[c] for c in ENRICHED_SCHEMA.fieldNames()) for r in rows], ENRICHED_SCHEMA)).select("*", F.unix_micros("ts").alias("us"))
+    want = {r["id"]: r for r in rows[1:]}
+    for r in got.collect():
+        assert {c: r[c] for c in ENRICHED_SCHEMA.fieldNames() if c != "ts"} == {c: v for c, v in want.pop(r.id).items() if c != "ts"}
+        assert r.us == round(at(0).timestamp() * 1_000_000)
+    assert not want
