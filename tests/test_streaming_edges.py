@@ -165,3 +165,15 @@ def test_sends_are_located_once_for_both_outputs(spark, scratch):
     assert sorted((r.id, r.offset, r.durationMs) for r in spark.read.parquet(f"{scratch}/rows").collect()) == [("a", 5, 8), ("s", 5, None)]
     steps = [r.operatorName for name in ("locate", "enrich") for r in spark.read.format("state-metadata").load(f"{cp}/{name}").select("operatorId", "operatorName").distinct().collect()]
     assert steps.count("symmetricHashJoin") == 2 and steps.count("dedupe") == 3
+
+
+def test_malformed_records_are_set_aside_from_the_decoded_log(spark, scratch):
+    traces_dir, messages_dir, cp = (f"{scratch}/{name}" for name in ("traces", "messages", "cp"))
+    _release(spark, [message("t", 0, 5, at(0), [("correlationId", b"x")])], messages_dir, scratch, 0)
+    # A record with an unknown type, made up for this test and delivered twice.
+    bad = _trace("b", "OTHER", 1, 1, topic="t")
+    _release(spark, [_trace("s", "SEND", 1, 0, topic="t", correlationId="x"), bad, bad], traces_dir, scratch, 0)
+    sj.run_aggregation(read_record_stream(spark, traces_dir), read_record_stream(spark, messages_dir), scratch, cp)
+    assert sorted(r.reason or "" for r in spark.read.parquet(f"{scratch}/decoded").collect()) == ["", "bad_type", "bad_type"]
+    assert [(r.src_offset, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [(1, "bad_type")]
+    assert [(r.id, r.offset) for r in sj.read_current(spark, scratch).collect()] == [("s", 5)]
