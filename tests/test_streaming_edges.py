@@ -1,6 +1,7 @@
 """Micro-batch edge cases of the continuous jobs on small made-up logs."""
 
 import glob
+import json
 import os
 import shutil
 from datetime import timedelta
@@ -177,3 +178,24 @@ def test_malformed_records_are_set_aside_from_the_decoded_log(spark, scratch):
     assert sorted(r.reason or "" for r in spark.read.parquet(f"{scratch}/decoded").collect()) == ["", "bad_type", "bad_type"]
     assert [(r.src_offset, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [(1, "bad_type")]
     assert [(r.id, r.offset) for r in sj.read_current(spark, scratch).collect()] == [("s", 5)]
+
+
+def test_the_newest_trace_may_stand_long_before_malformed_records(spark):
+    # The last record, of an unknown type, is made up for this test.
+    rows = [_trace("a", "SEND", 5, 0), _trace("b", "CONSUME", 3, 1), _trace("c", "OTHER", 9 * 3_600_000, 2)]
+    newest = lambda rows: sj._newest_trace_us(spark.createDataFrame(rows, RECORD_SCHEMA))
+    assert newest(rows) == at(5).timestamp() * 1_000_000
+    assert newest(rows[2:]) is None and newest([]) is None
+
+
+def test_blocks_remember_their_keys_in_one_value(spark, scratch):
+    """Nested rows in the state are slow to hand over, so a block with many keys has none."""
+    traces_dir = f"{scratch}/traces"
+    place = lambda o: dict(topic="t", partition=1, offset=o, groupId="g")
+    _release(spark, [_trace(f"c{o}", "CONSUME", o, o, **place(o)) for o in range(9)] + [_trace("k", "COMMIT", 100, 9, **place(4))], traces_dir, scratch, 0)
+    sj.run_commits(read_record_stream(spark, traces_dir), f"{scratch}/rows", f"{scratch}/commits")
+    sj.run_expired_consumes(read_record_stream(spark, traces_dir), f"{scratch}/expired", f"{scratch}/waits")
+    assert [(r.id, r.durationMs) for r in spark.read.parquet(f"{scratch}/rows").collect()] == [("k", 96)]
+    for name in ("commits", "waits"):
+        (row,) = spark.read.format("statestore").load(f"{scratch}/{name}").collect()
+        assert len(json.loads(row.value["groupState"]["keys"])) == 9
