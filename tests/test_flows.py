@@ -113,3 +113,16 @@ def test_latency_change(spark):
     assert sorted((tuple(r) for r in found.collect()), key=str) == [
         ("t", "g", 2, 20, 1, 100_000, 2, 190_000, 99_999, 189_998), ("t", None, 0, 1, None, -5, None, -5, None, None),
     ]
+
+
+def test_commits_are_searched_by_the_offsets_of_their_own_partition(spark):
+    """Offsets far from 0 need no more bits than their partition is long, and the COMMIT's id comes back."""
+    schema = (
+        "topic string, partition int, groupId string, offset long, src_partition int, src_offset long, us long, is_commit boolean, "
+        "commit struct<us:bigint,offset:bigint,src_partition:int,src_offset:bigint,id:string>, lowest long"
+    )
+    low = 500_000_003
+    commit = lambda offset, place, us, id: ("t", 0, "g", offset, 0, place, us, True, (us, offset, 0, place, id), low)
+    rows = [("t", 0, "g", low, 0, 1, 10, False, None, low), commit(low + 6, 2, 5, "early"), commit(low + 4, 3, 20, "k"), commit(low + 1, 4, 30, "later")]
+    found = consumers._next_commit(spark.createDataFrame(rows, schema), 3).collect()
+    assert [(r.src_offset, r.found.id, r.found.offset) for r in found] == [(1, "k", low + 4)]

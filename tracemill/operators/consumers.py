@@ -45,30 +45,35 @@ def _first_commit_beyond(rows: DataFrame) -> DataFrame:
     return chunked.withColumn("_own", F.min("commit").over(inside)).join(later, [*_PARTITION, "_chunk"]).withColumn("found", F.least("_own", "_later")).drop("_own", "_later", "_chunk")
 
 
-def _next_commit(rows: DataFrame, lowest: int, bits: int) -> DataFrame:
+def _next_commit(rows: DataFrame, bits: int) -> DataFrame:
     """src_partition, src_offset and ``found`` of CONSUMEs: the first COMMIT from their date on, at their offset or a larger one.
 
     The offsets above any offset split into one block for each 0 bit of it: those
     that agree on all higher bits and have a 1 there. A COMMIT lies in one block for
     each of its 1 bits. So each CONSUME looks for the next COMMIT in time in a few
-    blocks, and never meets COMMITs one by one. Offsets count from ``lowest`` and
-    have ``bits`` bits.
+    blocks, and never meets COMMITs one by one. Offsets count from ``lowest``, the
+    lowest of the same group and partition, and then have ``bits`` bits: a bit that
+    all offsets of a partition share would cost one more copy of every COMMIT.
     """
-    above = F.col("offset") - lowest
+    above = F.col("offset") - F.col("lowest")
     block = lambda level, number: F.struct(F.lit(level).alias("level"), number.alias("block"))
     split = [
         F.when(F.shiftright(above, level) % 2 == F.col("is_commit").cast("int"), block(level, F.shiftright(above, level).bitwiseOR(F.lit(1).cast("long"))))
         for level in range(bits)
     ]
     blocks = F.array_compact(F.array(block(-1, above), *split))
-    spread = rows.withColumn("b", F.explode(blocks)).select(*_PARTITION, "b.*", *_PLACE, "us", "is_commit", "commit", F.floor(F.col("us") / _MICROS_PER_HOUR).alias("_hour"))
+    spread = rows.withColumn("b", F.explode(blocks)).select(*_PARTITION, "b.*", *_PLACE, "us", "is_commit", F.col("commit").dropFields("id").alias("commit"), F.floor(F.col("us") / _MICROS_PER_HOUR).alias("_hour"))
     keys = [*_PARTITION, "level", "block"]
+    # The id is long and comes back at the end, so that it isn't copied into every block.
+    ids = rows.where("is_commit").select(*[F.col(f"commit.{c}").alias(f"_{c}") for c in _PLACE], F.col("commit.id").alias("_id"))
     hours = spread.groupBy(*keys, "_hour").agg(F.min("commit").alias("_first"))
     after = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.select(*keys, "_hour", F.last("_first", ignorenulls=True).over(after).alias("_later"))
     late_to_early = Window.partitionBy(*keys, "_hour").orderBy(F.desc("us"), F.desc("is_commit"), F.desc("commit")).rowsBetween(Window.unboundedPreceding, 0)
     met = spread.withColumn("_own", F.last("commit", ignorenulls=True).over(late_to_early)).where("not is_commit").join(hours, [*keys, "_hour"])
-    return met.groupBy(*_PLACE).agg(F.min(F.coalesce("_own", "_later")).alias("found"))
+    first = met.groupBy(*_PLACE).agg(F.min(F.coalesce("_own", "_later")).alias("found")).where("found is not null")
+    named = first.join(ids, [F.col(f"found.{c}") == F.col(f"_{c}") for c in _PLACE])
+    return named.select(*_PLACE, F.col("found").withField("id", F.col("_id")).alias("found"))
 
 
 def commit_coverage(traces: DataFrame) -> DataFrame:
@@ -92,8 +97,11 @@ def commit_coverage(traces: DataFrame) -> DataFrame:
     late = F.col("found")["us"] < F.col("us")
     again = swept.where(late).select(*placed.columns)
     commits = placed.where("is_commit").join(again.select(*_PARTITION).distinct(), _PARTITION, "left_semi")
-    lowest, highest = (n or 0 for n in placed.agg(F.min("offset"), F.max("offset")).first())
-    found = swept.where(~late).select(*_PLACE, "found").unionByName(_next_commit(again.unionByName(commits), lowest, (highest - lowest).bit_length()))
+    # One row for each partition that a group reads.
+    ranges = placed.groupBy(*_PARTITION).agg(F.min("offset").alias("lowest"), (F.max("offset") - F.min("offset")).alias("span"))
+    widest = ranges.agg(F.max("span")).first()[0] or 0
+    searched = again.unionByName(commits).join(F.broadcast(ranges.drop("span")), _PARTITION)
+    found = swept.where(~late).select(*_PLACE, "found").unionByName(_next_commit(searched, widest.bit_length()))
     return rows.where("not is_commit").select(*columns, "us").join(found, _PLACE, "left").select(
         *columns, F.col("found")["id"].alias("commit_id"), F.col("found")["offset"].alias("commit_offset"), micros_between_ms(F.col("us"), F.col("found")["us"]).alias("exposed_ms")
     )
