@@ -1,5 +1,8 @@
 """Whole runs: idempotent outputs and replays."""
 
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
@@ -46,3 +49,10 @@ def test_published_records_are_keyed_by_position(spark, data_dir):
         assert set(key) <= {"topic", "partition", "offset", "groupId"}
         assert ("groupId" in key) == (value["type"] == "COMMIT" and "groupId" in value)
         assert all(v is not None for v in value.values())
+
+
+def test_tables_of_random_ids_are_written_compactly(spark, scratch):
+    rows = spark.range(2000).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    path = sinks.write_version(rows, f"{scratch}/table")
+    size = sum(os.path.getsize(f) for f in glob.glob(f"{path}/*.parquet"))
+    assert spark.read.parquet(path).count() == 2000 and size < 2000 * 50
