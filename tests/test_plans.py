@@ -5,6 +5,8 @@ from datetime import date
 
 import pytest
 
+from tests.builders import trace, traces_df
+from tracemill.operators.commits import match_commits
 from tracemill.plans import batch, jobs
 from tracemill.sources.records import read_message_log, read_trace_log
 
@@ -46,3 +48,15 @@ def test_raw_scan_reads_only_needed_columns(spark, data_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     # key and value lead the record layout; a scan that skips them starts at topic.
     assert scan.split("ReadSchema: ")[1].startswith("struct<topic:string")
+
+
+def _plan_as_run(df) -> str:
+    df.collect()
+    return _plan(df).split("Initial Plan")[0]
+
+
+def test_commit_matching_shuffles_traces_once(spark):
+    rows = [trace(f"r{i}", "COMMIT" if i % 2 else "CONSUME", i, "t", 0, i // 2, groupId="g") for i in range(40)]
+    plan = _plan_as_run(match_commits(traces_df(spark, rows)))
+    # Besides the shuffle of all rows there may be one of keys too large for a task, of which there are none.
+    assert plan.count("Exchange hashpartitioning(topic") <= 2
