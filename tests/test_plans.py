@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
-from tests.builders import trace, traces_df
+from tests.builders import at, iso, record, records_df, trace, traces_df
 from tracemill.operators.commits import match_commits
 from tracemill.plans import batch, jobs
+from tracemill.plans.enrichment import TraceEnrichment
 from tracemill.sources.records import read_message_log, read_trace_log
 
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
@@ -60,3 +61,20 @@ def test_commit_matching_shuffles_traces_once(spark):
     plan = _plan_as_run(match_commits(traces_df(spark, rows)))
     # Besides the shuffle of all rows there may be one of keys too large for a task, of which there are none.
     assert plan.count("Exchange hashpartitioning(topic") <= 2
+
+
+def _send(i: int) -> tuple:
+    return record(dict(id=f"s{i}", type="SEND", date=iso(i), correlationId="x"), i, at(i))
+
+
+def test_raw_log_is_not_shuffled_to_find_repeated_records(spark, scratch, monkeypatch):
+    classified = []
+    monkeypatch.setattr(TraceEnrichment, "_stage", lambda self, df, name, by=(): classified.append(df) or df)
+    assert TraceEnrichment(records_df(spark, [_send(i) for i in range(40)]), None, staging=scratch).classified.count() == 40
+    assert "hashpartitioning" not in _plan_as_run(classified[-1].select("id"))
+
+
+def test_repeated_records_of_a_large_log_count_once(spark, scratch):
+    log = records_df(spark, [_send(i) for i in [*range(40), 3, 3, 17]])
+    run = TraceEnrichment(log, None, staging=scratch)
+    assert sorted(r.src_offset for r in run.traces.collect()) == list(range(40))
