@@ -199,3 +199,13 @@ def test_blocks_remember_their_keys_in_one_value(spark, scratch):
     for name in ("commits", "waits"):
         (row,) = spark.read.format("statestore").load(f"{scratch}/{name}").collect()
         assert len(json.loads(row.value["groupState"]["keys"])) == 9
+
+
+def test_no_micro_batch_without_input_follows_a_join(spark, scratch):
+    traces_dir, out, cp = f"{scratch}/traces", f"{scratch}/rows", f"{scratch}/cp"
+    key = dict(topic="t", partition=1, offset=7, groupId="g")
+    _release(spark, [_trace("c1", "CONSUME", 0, 0, **key), _trace("k1", "COMMIT", 5, 1, **key)], traces_dir, scratch, 0)
+    before = spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled")
+    sj.run_send_ack(read_record_stream(spark, traces_dir), read_record_stream(spark, traces_dir), out, cp)
+    assert [os.path.basename(f) for f in glob.glob(f"{cp}/locate/commits/[0-9]*")] == ["0"]
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == before
