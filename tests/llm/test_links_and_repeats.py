@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tracemill.llm.components import connected_components
-from tracemill.llm.jaccard import drop_near_duplicates, link_documents
+from tracemill.llm.jaccard import _heads, _summaries, _whole_sets, drop_near_duplicates, link_documents
 from tracemill.llm.repeats import remove_repeats
 from tracemill.llm.workspace import Workspace
 
@@ -81,3 +83,16 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert link_documents(empty).count() == 0
     assert remove_repeats(empty).count() == 0
+
+
+@pytest.mark.parametrize("scan, most_mb", [(_heads(5, 80, 4), 60), (_summaries(5), 20), (_whole_sets(5), 20)])
+def test_scanning_takes_little_memory_beside_the_batch(scan, most_mb):
+    texts = [" ".join(f"w{row}x{k}" for k in range(300)) for row in range(8000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    try:
+        for _ in scan(iter([batch])):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < most_mb * 1_000_000
+    finally:
+        tracemalloc.stop()

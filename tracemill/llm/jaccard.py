@@ -32,7 +32,9 @@ from tracemill.llm.workspace import Workspace
 
 #: A token in more sets than this is frequent.
 FREQUENT = 50
-ENTRIES_PER_BUCKET = 1_000_000
+ENTRIES_PER_BUCKET = 500_000
+#: Entries that a task gathers before it sends them to their buckets.
+ENTRIES_AT_ONCE = 250_000
 #: Ids of at most so many sets are broadcast to the scan that reads their texts.
 BROADCAST_SETS = 2_000_000
 #: 64-bit words of a set's parity bitmap.
@@ -123,7 +125,7 @@ def _heads(width: int, percent: int, buckets: int):
             n = sizes[rows]
             head = place < n - least_overlap(n, percent) + _extra(n)
             held.append((values[head], _digest(values, rows, len(sizes), 1)[rows[head]]))
-            if sum(len(v) for v, _ in held) > ENTRIES_PER_BUCKET:
+            if sum(len(v) for v, _ in held) > ENTRIES_AT_ONCE:
                 yield from flush(*map(np.concatenate, zip(*held)))
                 held = []
         if held:
